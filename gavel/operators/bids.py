@@ -25,6 +25,12 @@ def priced_bids(topic: DataFrame, keep=()) -> DataFrame:
     return bids.where(F.col("auction").isNotNull()).withColumn("price", convert_price("price"))
 
 
+def priced_bids_all(topic: DataFrame) -> DataFrame:
+    """Every bid with its converted price (``price``), null auctions included."""
+    bids = bid_view(topic, fields=["auction", "bidder", "price", "date_time"])
+    return bids.withColumn("price", convert_price("price"))
+
+
 def per_auction(bids: DataFrame) -> DataFrame:
     return bids.groupBy("auction").agg(
         F.count(F.lit(1)).alias("bids"),

@@ -371,3 +371,57 @@ SELECT k AS key_column, sum(n)::BIGINT AS rows, count(*) AS distinct_keys,
        arg_max(v, (n, -v)) AS top_key, max(n) / sum(n) AS top_share
 FROM c GROUP BY k
 """
+
+
+def bids_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bids, converted volume and distinct bidders per minute of event time."""
+    from gavel.operators.windows import per_minute
+
+    return per_minute(b.priced_bids_all(read_topic(spark, tables_dir)))
+
+
+BIDS_PER_MINUTE_SQL = f"""
+SELECT date_trunc('minute', date_time) AS window_start, count(*) AS bids,
+       CAST(sum(cprice) AS DECIMAL(38,3)) AS volume, count(DISTINCT bidder) AS bidders
+FROM {_BIDS} WHERE date_time IS NOT NULL GROUP BY 1
+"""
+
+
+def bid_volume_sliding_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bids and volume per auction over ten-minute windows sliding by a minute."""
+    from gavel.operators.windows import sliding_volume
+
+    return sliding_volume(b.priced_bids(read_topic(spark, tables_dir)))
+
+
+BID_VOLUME_SLIDING_SQL = f"""
+WITH x AS (SELECT * FROM {_BIDS} WHERE auction IS NOT NULL AND date_time IS NOT NULL),
+w AS (SELECT x.*, date_trunc('minute', x.date_time) - to_minutes(k) AS window_start
+      FROM x, range(0, 10) AS r(k))
+SELECT auction, window_start, count(*) AS bids, CAST(sum(cprice) AS DECIMAL(38,3)) AS volume,
+       max(cprice) AS max_price
+FROM w GROUP BY 1, 2
+"""
+
+
+def bidder_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bidder's bids grouped into sessions ending after ten quiet minutes."""
+    from gavel.operators.windows import sessions
+
+    topic = read_topic(spark, tables_dir)
+    bids = b.bid_view(topic, keep=["record_id"], fields=["auction", "bidder", "date_time"])
+    return sessions(bids)
+
+
+BIDDER_SESSIONS_SQL = f"""
+WITH x AS (SELECT record_id, bidder, auction, date_time FROM {_BIDS}
+           WHERE bidder IS NOT NULL AND date_time IS NOT NULL),
+l AS (SELECT *, lag(date_time) OVER (PARTITION BY bidder ORDER BY date_time, record_id) AS prev
+      FROM x),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR date_time - prev >= INTERVAL 10 MINUTE
+                         THEN 1 ELSE 0 END)
+                OVER (PARTITION BY bidder ORDER BY date_time, record_id) AS sid FROM l)
+SELECT bidder, min(date_time) AS session_start, max(date_time) + INTERVAL 10 MINUTE AS session_end,
+       count(*) AS bids, count(DISTINCT auction) AS auctions
+FROM s GROUP BY bidder, sid
+"""

@@ -89,3 +89,12 @@ def test_price_quantiles_within_rank_bounds(spark, odd_dir):
             lo = min(max(math.floor((q - 0.01) * n), 1), n)
             hi = min(max(math.ceil((q + 0.01) * n), 1), n)
             assert values[lo - 1] <= got[cat][col] <= values[hi - 1]
+
+
+@pytest.mark.parametrize("name,job,sql", [
+    ("bids_per_minute", an.bids_per_minute, an.BIDS_PER_MINUTE_SQL),
+    ("bid_volume_sliding", an.bid_volume_sliding_batch, an.BID_VOLUME_SLIDING_SQL),
+    ("bidder_sessions", an.bidder_sessions, an.BIDDER_SESSIONS_SQL),
+], ids=["bids_per_minute", "bid_volume_sliding", "bidder_sessions"])
+def test_windows_against_sql(spark, odd_dir, name, job, sql):
+    assert_same_rows(job(spark, odd_dir), odd_dir, sql)
