@@ -57,7 +57,7 @@ def event_times(topic: DataFrame) -> DataFrame:
 
 def _flatten(topic: DataFrame, tag_filter: Column, struct: str,
              fields: Sequence[str], times: Sequence[str],
-             keep: Sequence[str]) -> DataFrame:
+             keep: Sequence[str], dedup: bool = True) -> DataFrame:
     # Project before de-duplicating: the distinct then shuffles only the
     # requested fields, not long text such as descriptions.
     cols = [F.col(k) for k in keep if k != "record_id"]
@@ -65,27 +65,29 @@ def _flatten(topic: DataFrame, tag_filter: Column, struct: str,
         (truncate_ms(F.col(f"{struct}.{f}")) if f in times else F.col(f"{struct}.{f}")).alias(f)
         for f in fields
     ]
-    rows = distinct_records(topic.where(tag_filter).select(*out))
+    rows = topic.where(tag_filter).select(*out)
+    if dedup:
+        rows = distinct_records(rows)
     drop = [c for c in ("record_id",) if c not in keep]
     return rows.drop(*drop)
 
 
 def person_view(topic: DataFrame, keep: Sequence[str] = (),
-                fields: Sequence[str] | None = None) -> DataFrame:
+                fields: Sequence[str] | None = None, dedup: bool = True) -> DataFrame:
     """Every person record flattened (``keep`` adds envelope columns such as record_id)."""
     return _flatten(topic, F.col("event_type") == PERSON_TAG, "person",
-                    fields or schemas.PERSON.fieldNames(), ("date_time",), keep)
+                    fields or schemas.PERSON.fieldNames(), ("date_time",), keep, dedup)
 
 
 def auction_view(topic: DataFrame, keep: Sequence[str] = (),
-                 fields: Sequence[str] | None = None) -> DataFrame:
+                 fields: Sequence[str] | None = None, dedup: bool = True) -> DataFrame:
     """Every auction record flattened; date_time and expires truncated to milliseconds."""
     return _flatten(topic, F.col("event_type") == AUCTION_TAG, "auction",
-                    fields or schemas.AUCTION.fieldNames(), ("date_time", "expires"), keep)
+                    fields or schemas.AUCTION.fieldNames(), ("date_time", "expires"), keep, dedup)
 
 
 def bid_view(topic: DataFrame, keep: Sequence[str] = (),
-             fields: Sequence[str] | None = None) -> DataFrame:
+             fields: Sequence[str] | None = None, dedup: bool = True) -> DataFrame:
     """Every bid record with a non-null bid struct flattened."""
     return _flatten(topic, (F.col("event_type") == BID_TAG) & F.col("bid").isNotNull(), "bid",
-                    fields or schemas.BID.fieldNames(), ("date_time",), keep)
+                    fields or schemas.BID.fieldNames(), ("date_time",), keep, dedup)

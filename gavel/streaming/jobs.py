@@ -24,11 +24,12 @@ from gavel.operators.decode import (
     classify_messages,
     landing_rows,
 )
+from gavel.operators.events import auction_view, person_view
 from gavel.operators.matching import (
+    LOCAL_CATEGORY,
+    LOCAL_STATES,
     MATCH_BOUND,
-    local_auctions,
     local_item_suggestions,
-    local_sellers,
     match_sellers,
 )
 from gavel.operators.store import distinct_writes
@@ -97,12 +98,17 @@ def stream_local_item_suggestion_bounded(spark: SparkSession, tables_dir: str,
     """
     out = _folder(spark, "stream_local_item_suggestion_bounded", folder)
     topic = stream_topic(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
-    timed = topic.withColumn("_t", F.coalesce(F.col("person.date_time"),
-                                              F.col("auction.date_time")))
-    timed = timed.where(F.col("event_type").isin(0, 1)).withWatermark("_t", delay) \
-        .dropDuplicatesWithinWatermark(["record_id"]).drop("_t")
-    auctions = local_auctions(timed).withWatermark("date_time", delay)
-    persons = local_sellers(timed).withWatermark("date_time", delay)
+
+    def bounded(side: DataFrame) -> DataFrame:
+        timed = side.where(F.col("date_time").isNotNull()).withWatermark("date_time", delay)
+        return timed.dropDuplicatesWithinWatermark(["record_id"])
+
+    auctions = bounded(auction_view(topic, keep=["record_id"], dedup=False,
+                                    fields=["id", "seller", "category", "date_time"])
+                       .where(F.col("category") == LOCAL_CATEGORY))
+    persons = bounded(person_view(topic, keep=["record_id"], dedup=False,
+                                  fields=["id", "name", "city", "state", "date_time"])
+                      .where(F.col("state").isin(*LOCAL_STATES)))
     pairs = match_sellers(auctions, persons, bound=MATCH_BOUND)
     writer = pairs.writeStream.format("parquet").option("path", f"{out}/rows") \
         .outputMode("append")

@@ -142,3 +142,16 @@ def test_sliding_stream_equals_batch(spark, odd_dir, split_topic, scratch):
     got = jobs.bid_volume_sliding(spark, tables, folder=f"{scratch}/sl", max_files_per_trigger=1)
     assert _rows(got.select("auction", "window_start", "bids", "volume", "max_price")) == \
         _rows(analytics.bid_volume_sliding_batch(spark, odd_dir))
+
+
+def test_bounded_stream_single_batch_equals_batch_and_split_is_subset(spark, odd_dir, split_topic,
+                                                                       scratch):
+    expected = _rows(topic.local_item_suggestion_bounded(spark, odd_dir), ["processing_time"])
+    whole = jobs.stream_local_item_suggestion_bounded(spark, odd_dir, folder=f"{scratch}/b1")
+    assert _rows(whole, ["processing_time"]) == expected
+    staging, files, tables = split_topic
+    _feed(staging, files, tables, "auction_events")
+    split = jobs.stream_local_item_suggestion_bounded(spark, tables, folder=f"{scratch}/b2",
+                                                      max_files_per_trigger=1)
+    got = _rows(split, ["processing_time"])
+    assert not (got - expected)
