@@ -52,17 +52,28 @@ def _outcome(raw: Column, text: Column, payload: Column) -> Column:
     )
 
 
+def _pinned(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add columns computed once per row.
+
+    Catalyst merges adjacent projections and would then repeat an expensive
+    expression (a JSON parse) for every column that reads it; a one-element
+    ``inline`` generator is not merged, so the value is computed once.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Add ``outcome`` and the decoded envelope (event_type, person, auction, bid).
 
     Works on batch and streaming DataFrames; copies are not removed here.
     """
-    staged = messages.withColumn("_text", trimmed(F.col("payload")))
-    staged = staged.withColumn("_raw", parse_raw(F.col("_text")))
+    staged = _pinned(messages, _text=trimmed(F.col("payload")))
+    staged = _pinned(staged, _raw=parse_raw(F.col("_text")))
     raw = F.col("_raw")
+    staged = _pinned(staged, outcome=_outcome(raw, F.col("_text"), F.col("payload")))
     return staged.select(
         *[F.col(c) for c in messages.columns],
-        _outcome(raw, F.col("_text"), F.col("payload")).alias("outcome"),
+        "outcome",
         raw["event_type"].alias("event_type"),
         typed_entity(raw["person"], schemas.PERSON).alias("person"),
         typed_entity(raw["auction"], schemas.AUCTION).alias("auction"),

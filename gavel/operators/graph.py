@@ -30,8 +30,36 @@ def bid_edges(topic: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("bids"))
 
 
+class _Rounds:
+    """Keeps each round's result: persisted, and checkpointed every few rounds.
+
+    A checkpoint writes to the shared checkpoint folder and cuts the lineage,
+    so a lost executor recomputes at most ``every`` rounds.  Cached rounds are
+    released only after a checkpoint: releasing a cache earlier would also
+    drop the caches of later rounds built on it.
+    """
+
+    def __init__(self, every: int):
+        self.every = every
+        self.held: list[DataFrame] = []
+
+    def keep(self, df: DataFrame, round_no: int) -> DataFrame:
+        if self.every and round_no % self.every == 0:
+            kept = df.checkpoint(eager=True)
+            self.release()
+            return kept
+        kept = df.persist()
+        self.held.append(kept)
+        return kept
+
+    def release(self) -> None:
+        for df in self.held:
+            df.unpersist()
+        self.held = []
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+                         max_rounds: int = 100, checkpoint_every: int = 4) -> DataFrame:
     """(node, component): component is the smallest node id reachable from node.
 
     Each round a node takes the smallest label among itself and its neighbours,
@@ -44,7 +72,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     labels = pairs.select(F.col("a").alias("node")).unionByName(
         pairs.select(F.col("b").alias("node"))).distinct() \
         .withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    kept = _Rounds(checkpoint_every)
+    for round_no in range(1, max_rounds + 1):
         offered = both.join(labels, both.a == labels.node).select(
             F.col("b").alias("node"), F.col("label").alias("offer"))
         best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
@@ -53,19 +82,20 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         parent = stepped.select(F.col("node").alias("p"), F.col("label").alias("pl"))
         jumped = stepped.join(parent, stepped.label == parent.p, "left").select(
             "node", F.least("label", F.coalesce("pl", "label")).alias("label"))
-        jumped = jumped.checkpoint(eager=True)
+        jumped = kept.keep(jumped, round_no)
+        # A full count also fills the cache of every partition of this round.
         changed = jumped.join(labels.withColumnRenamed("label", "old"), on="node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
+            .where(F.col("label") != F.col("old")).count()
         labels = jumped
         if changed == 0:
             break
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+    return kept.keep(labels, checkpoint_every).select("node", F.col("label").alias("component"))
 
 
 def page_rank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "w",
-              rounds: int = 20, damping: float = 0.85) -> DataFrame:
+              rounds: int = 20, damping: float = 0.85, checkpoint_every: int = 5) -> DataFrame:
     """(node, rank) after ``rounds`` rounds of a damped random walk along weighted edges.
 
     Rank held by nodes without outgoing edges is spread evenly over all nodes.
@@ -84,14 +114,22 @@ def page_rank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
-    for _ in range(rounds):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+
+    def dangling_mass(r: DataFrame) -> float:
+        return r.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+
+    kept = _Rounds(checkpoint_every)
+    ranks = kept.keep(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")), 1)
+    dangling = dangling_mass(ranks)
+    for round_no in range(1, rounds + 1):
         flow = norm.join(ranks.select(F.col("node").alias("s"), "rank"), on="s") \
             .groupBy("d").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-        ranks = ranks.join(flow, ranks.node == flow.d, "left").select(
+        nxt = ranks.join(flow, ranks.node == flow.d, "left").select(
             "node", "has_out",
             (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))
              + F.lit(damping * dangling / n)).alias("rank"),
-        ).checkpoint(eager=True)
-    return ranks.select("node", "rank")
+        )
+        nxt = kept.keep(nxt, round_no)
+        dangling = dangling_mass(nxt)
+        ranks = nxt
+    return kept.keep(ranks, checkpoint_every).select("node", "rank")
