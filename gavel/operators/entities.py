@@ -85,6 +85,8 @@ def person_versions(topic: DataFrame) -> DataFrame:
     first = F.col("prev_date_time").isNull()
     starts = steps.where(first | changed).select("id", "date_time", "log_time", "record_id",
                                                  "name", "city", "state")
+    # The next step reads its input twice; keep the version starts in the checkpoint folder.
+    starts = starts.checkpoint(eager=True)
     linked = with_previous(starts, ["id"], order, ["record_id"], bucket="day")
     nxt = linked.where(F.col("prev_record_id").isNotNull()).select(
         "id", F.col("prev_record_id").alias("record_id"), F.col("date_time").alias("valid_to"))

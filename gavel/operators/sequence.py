@@ -8,7 +8,10 @@ as it has buckets, and then repair the bucket edges exactly: the first row of a
 bucket takes its predecessor from the last row of the nearest earlier
 non-empty bucket of the same key.  That repair works on one row per
 (key, bucket), a table far smaller than the input, and joins back on the same
-(key, bucket) partitioning, so the input is shuffled once.
+(key, bucket) partitioning, so the input is shuffled once.  The repair reads
+the input a second time through a map-side aggregate, which is cheap for a
+scan; when the input is itself an expensive plan, checkpoint it first.
+Keys must be non-null.
 """
 
 from __future__ import annotations

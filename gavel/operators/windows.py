@@ -43,12 +43,16 @@ def sessions(bids: DataFrame, gap_minutes: int = 10, bucket: str = "hour") -> Da
     session start at or before it.  Both steps split a bidder's history into
     time buckets (see :mod:`gavel.operators.sequence`), so a bidder with a huge
     number of bids is spread over many tasks, and the final ``groupBy`` is
-    combined on the map side.
+    combined on the map side.  The bids with their predecessor are
+    checkpointed between the two steps, so the second does not recompute the
+    first.  Needs a checkpoint directory (see :mod:`gavel.workspace`).
     """
     timed = bids.where(F.col("bidder").isNotNull() & F.col("date_time").isNotNull()) \
         .select("bidder", "auction", "date_time", "record_id")
     order = ["date_time", "record_id"]
     steps = with_previous(timed, ["bidder"], order, ["date_time"], bucket=bucket)
+    # The next step reads its input twice; keep this one in the checkpoint folder.
+    steps = steps.checkpoint(eager=True)
     opened = steps.withColumn(
         "_start", F.when(gap_starts(F.col("prev_date_time"), F.col("date_time"),
                                     gap_minutes * 60.0), F.col("date_time")))
