@@ -38,7 +38,7 @@ def write_minutes(writes: DataFrame) -> DataFrame:
 
 
 def forecast(minutes: DataFrame, sink_rate: DataFrame | None = None, history: int = 10,
-             warn_seconds: float = 2.0) -> DataFrame:
+             warn_seconds: float = 2.0, min_points: int = 5) -> DataFrame:
     """Forecast for each minute from the ``history`` minutes before it."""
     idx = F.unix_seconds("minute") / F.lit(60.0)
     staged = minutes.withColumn("_x", idx)
@@ -49,10 +49,19 @@ def forecast(minutes: DataFrame, sink_rate: DataFrame | None = None, history: in
     w = Window.orderBy("minute").rowsBetween(-history, -1)
 
     def trend(y: str) -> F.Column:
+        """Least-squares line read one step ahead, kept within reach of recent values.
+
+        With fewer than ``min_points`` values in the window the mean is used; the
+        line may leave the window's range by at most half of that range, so a
+        few scattered points cannot send the forecast far away.
+        """
         slope = F.regr_slope(F.col(y), F.col("_x")).over(w)
         icpt = F.regr_intercept(F.col(y), F.col("_x")).over(w)
-        mean = F.avg(F.col(y)).over(w)
-        return F.coalesce(icpt + slope * F.col("_x"), mean)
+        points = F.count(F.col(y)).over(w)
+        lo, hi = F.min(F.col(y)).over(w), F.max(F.col(y)).over(w)
+        reach = (hi - lo) * 0.5
+        line = F.least(F.greatest(icpt + slope * F.col("_x"), lo - reach), hi + reach)
+        return F.when(points >= min_points, line).otherwise(F.avg(F.col(y)).over(w))
 
     out = staged.select(
         "minute", "writes", "avg_latency_seconds",

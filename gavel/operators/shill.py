@@ -10,8 +10,11 @@ For every (bidder, seller) pair with enough bids the job computes:
 * raise share: share of the bidder's bids on the seller that another bidder
   outbid later on the same auction, i.e. bids that pushed the price up.
 
-The score is a weighted mean of these in [0, 1]; each bidder is reported with
-the seller that gives the highest score.  Every input is an aggregate over
+The score is a weighted mean of these in [0, 1], scaled by how much evidence
+the pair has (``auctions / (auctions + 2)``), so a pattern repeated over many
+auctions outranks one seen once; each bidder is reported with the seller that
+gives the highest score.  Pairs need ``min_bids`` bids on at least
+``min_auctions`` auctions.  Every input is an aggregate over
 bids (grouped on the map side first), so busy auctions and bidders do not
 gather in single tasks.
 """
@@ -29,7 +32,7 @@ WEIGHTS = {"concentration": 0.3, "coverage": 0.2, "loss_share": 0.2, "raise_shar
            "reciprocal": 0.1}
 
 
-def shill_scores(topic: DataFrame, min_bids: int = 3) -> DataFrame:
+def shill_scores(topic: DataFrame, min_bids: int = 3, min_auctions: int = 2) -> DataFrame:
     bids = bid_view(topic, fields=["auction", "bidder", "price", "date_time"]).where(
         F.col("auction").isNotNull() & F.col("bidder").isNotNull())
     sellers = latest_auctions(topic).where(F.col("seller").isNotNull()) \
@@ -57,7 +60,7 @@ def shill_scores(topic: DataFrame, min_bids: int = 3) -> DataFrame:
         F.count_distinct("auction").alias("seller_auctions"))
     reverse = per_pair.select(F.col("seller").alias("bidder"), F.col("bidder").alias("seller"),
                               F.lit(True).alias("reciprocal"))
-    feats = (per_pair.where(F.col("bids") >= min_bids)
+    feats = (per_pair.where((F.col("bids") >= min_bids) & (F.col("auctions") >= min_auctions))
              .join(bidder_total, on="bidder")
              .join(seller_auctions, on="seller")
              .join(reverse, on=["bidder", "seller"], how="left"))
@@ -69,7 +72,8 @@ def shill_scores(topic: DataFrame, min_bids: int = 3) -> DataFrame:
         (F.col("outbid_bids") / F.col("bids")).alias("raise_share"),
         F.coalesce("reciprocal", F.lit(False)).alias("reciprocal"),
     ).where(F.col("bidder") != F.col("seller"))
-    score = sum(F.lit(w) * (F.col(k).cast("double")) for k, w in WEIGHTS.items())
+    pattern = sum(F.lit(w) * (F.col(k).cast("double")) for k, w in WEIGHTS.items())
+    score = pattern * F.col("auctions") / (F.col("auctions") + F.lit(2.0))
     scored = feats.withColumn("score", score)
     best = scored.groupBy("bidder").agg(F.max(F.struct(
         "score", (-F.col("seller")).alias("_s"), *[F.col(c) for c in scored.columns

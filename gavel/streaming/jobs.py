@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from gavel import schemas, workspace
 from gavel.functions.timefns import seconds_between
-from gavel.operators.bids import priced_bids
+from gavel.functions.money import TOTAL_TYPE
+from gavel.operators.bids import priced_bids, priced_bids_all
 from gavel.operators.decode import (
     LANDED_COLUMNS,
     QUARANTINE_COLUMNS,
@@ -210,6 +211,32 @@ def bid_volume_sliding(spark: SparkSession, tables_dir: str, folder: str | None
     return runs.latest_per_key(updates, ["auction", "window_start"])
 
 
+def bids_per_minute(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Continuously count bids, converted volume and distinct bidders per minute of event time.
+
+    A streaming aggregation cannot count distinct values, so the stream keeps
+    one state row per (minute, bidder) with that pair's bids and volume, and
+    the report rolls the latest rows up per minute: bids and volume add up, and
+    each non-null bidder of a minute is one pair.  Nothing is dropped for
+    lateness; the state holds one row per active bidder and minute.
+    """
+    out = _folder(spark, "bids_per_minute", folder)
+    topic = stream_topic(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
+    bids = priced_bids_all(topic).where(F.col("date_time").isNotNull())
+    pairs = bids.groupBy(F.window("date_time", "1 minute").start.alias("window_start"), "bidder") \
+        .agg(F.count(F.lit(1)).alias("bids"), F.sum("price").alias("volume"))
+    writer = pairs.writeStream.outputMode("update").foreachBatch(
+        runs.update_log_writer(f"{out}/updates"))
+    runs.run_available(writer, f"{out}/checkpoint")
+    latest = runs.latest_per_key(spark.read.parquet(f"{out}/updates"), ["window_start", "bidder"])
+    return latest.groupBy("window_start").agg(
+        F.sum("bids").alias("bids"),
+        F.sum("volume").cast(TOTAL_TYPE).alias("volume"),
+        F.count("bidder").alias("bidders"),
+    )
+
+
 def throughput_benchmark(spark: SparkSession, tables_dir: str, folder: str | None = None
                          ) -> DataFrame:
     """Events per second and join state of the match and the conversion into a discard sink."""

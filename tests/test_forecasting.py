@@ -38,7 +38,8 @@ def test_shill_bidder_scores_highest(spark):
     # Bidder 9 bids on every auction of seller 1 and is always outbid.
     for a in (10, 11, 12):
         bids += [(a, 9, 100), (a, 7, 150), (a, 9, 160), (a, 8, 200)]
-    # Bidders 7 and 8 spread over sellers and win some.
+    # Bidders 7 and 8 spread over sellers and win some; bidder 6 tries one auction twice.
+    bids += [(30, 6, 10), (30, 6, 20), (30, 6, 30)]
     bids += [(20, 7, 300), (21, 8, 310), (30, 7, 50), (20, 8, 120)]
     got = {r["bidder"]: r for r in shill_scores(_topic(spark, [1, 2, 3, 7, 8, 9],
                                                        auctions, bids)).collect()}
@@ -63,8 +64,13 @@ def test_forecast_matches_numpy_fit(spark, odd_dir):
         x = np.array([p[0].timestamp() / 60.0 for p in past])
         y = np.array([float(p[1]) for p in past])
         xi = series[i][0].timestamp() / 60.0
-        slope, icpt = np.polyfit(x, y, 1)
-        expected = max(icpt + slope * xi, 0.0)
+        if len(past) >= 5:
+            slope, icpt = np.polyfit(x, y, 1)
+            reach = (y.max() - y.min()) * 0.5
+            line = min(max(icpt + slope * xi, y.min() - reach), y.max() + reach)
+        else:
+            line = y.mean()
+        expected = max(line, 0.0)
         assert abs(got[series[i][0]]["forecast_writes"] - expected) < 1e-6 * max(1.0, expected)
 
 
@@ -75,5 +81,6 @@ def test_forecast_beats_a_constant_on_a_trend(spark):
     got = forecast(minutes).collect()
     for r in got:
         i = int((r["minute"] - t0.replace(tzinfo=None)).total_seconds() // 60)
-        assert abs(r["forecast_writes"] - (10 + 2 * i)) < 1e-6
+        if i >= 5:
+            assert abs(r["forecast_writes"] - (10 + 2 * i)) < 1e-6
     assert any(r["warn"] for r in got)

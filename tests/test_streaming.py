@@ -155,3 +155,10 @@ def test_bounded_stream_single_batch_equals_batch_and_split_is_subset(spark, odd
                                                       max_files_per_trigger=1)
     got = _rows(split, ["processing_time"])
     assert not (got - expected)
+
+
+def test_bids_per_minute_stream_equals_batch(spark, odd_dir, split_topic, scratch):
+    staging, files, tables = split_topic
+    _feed(staging, files[::-1], tables, "auction_events")
+    got = jobs.bids_per_minute(spark, tables, folder=f"{scratch}/bpm", max_files_per_trigger=1)
+    assert _rows(got) == _rows(analytics.bids_per_minute(spark, odd_dir))
