@@ -45,3 +45,23 @@ def upsert_batch(rows: DataFrame, batch_id: int, url: str, table: str,
         stmt.close()
     finally:
         conn.close()
+
+
+def read_store(spark, url: str, table: str, properties: dict[str, str],
+               partitions: int = 8, lower_id: int | None = None,
+               upper_id: int | None = None):
+    """Read the stored results over JDBC, split on ``id`` into parallel range queries.
+
+    Without id bounds the table is read by one query; pass the id range (for
+    example from ``SELECT min(id), max(id)``) to spread the read over
+    ``partitions`` connections.
+    """
+    from gavel import schemas
+
+    if lower_id is None or upper_id is None:
+        df = spark.read.jdbc(url, table, properties=properties)
+    else:
+        df = spark.read.jdbc(url, table, column="id", lowerBound=lower_id,
+                             upperBound=upper_id + 1, numPartitions=partitions,
+                             properties=properties)
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.STORE.fields])
