@@ -9,22 +9,35 @@ forecast delay exceeds ``warn_seconds`` or the forecast write rate exceeds
 what the sink recently emitted.
 
 The per-minute series has one row per minute of the observed span whatever
-the data volume, so the ordered windows over it are small.
+the data volume; the trailing fits over it are aggregations keyed by minute,
+so no step of the job runs in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions.timefns import floor_to, seconds_between
 
 
 def minute_grid(series: DataFrame, time_col: str = "minute") -> DataFrame:
-    """Every minute from the first to the last minute of ``series``."""
-    bounds = series.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi"))
-    return bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE")))
-                         .alias(time_col))
+    """Every minute from the first to the last minute of ``series``.
+
+    The span is cut into hours first, and the hours are spread over the
+    cluster before each one expands into its minutes, so a long span is not
+    generated by a single task.  Minutes are counted from the epoch, which
+    keeps the grid free of time-zone and daylight-saving steps.
+    """
+    bounds = series.agg((F.unix_seconds(F.min(time_col)) / 60).cast("long").alias("lo"),
+                        (F.unix_seconds(F.max(time_col)) / 60).cast("long").alias("hi"))
+    hours = bounds.select("lo", "hi", F.explode(
+        F.sequence(F.floor(F.col("lo") / 60), F.floor(F.col("hi") / 60))).alias("h"))
+    hours = hours.repartition("h")
+    first = F.greatest(F.col("h") * 60, F.col("lo"))
+    last = F.least(F.col("h") * 60 + 59, F.col("hi"))
+    return hours.select(F.explode(F.sequence(first, last)).alias("_m")).select(
+        F.timestamp_seconds(F.col("_m") * 60).alias(time_col))
 
 
 def write_minutes(writes: DataFrame) -> DataFrame:
@@ -39,14 +52,41 @@ def write_minutes(writes: DataFrame) -> DataFrame:
 
 def forecast(minutes: DataFrame, sink_rate: DataFrame | None = None, history: int = 10,
              warn_seconds: float = 2.0, min_points: int = 5) -> DataFrame:
-    """Forecast for each minute from the ``history`` minutes before it."""
-    idx = F.unix_seconds("minute") / F.lit(60.0)
-    staged = minutes.withColumn("_x", idx)
+    """Forecast for each minute from the ``history`` minutes before it.
+
+    Each minute hands its values to each of the ``history`` minutes after it,
+    and every minute then aggregates what it was handed.  That is a hash
+    aggregation spread over the cluster; an ordered window over the whole
+    series would run in a single task.
+    """
+    if history < 1:
+        raise ValueError("history must be at least one minute")
+    staged = minutes.withColumn("_x", F.unix_seconds("minute") / F.lit(60.0))
     if sink_rate is not None:
         staged = staged.join(sink_rate, on="minute", how="left")
     else:
         staged = staged.withColumn("sink_out_per_second", F.lit(None).cast("double"))
-    w = Window.orderBy("minute").rowsBetween(-history, -1)
+    values = ["writes", "avg_latency_seconds"]
+    handed = staged.select(
+        F.explode(F.sequence(F.lit(1), F.lit(history))).alias("_k"),
+        "minute", "_x", *values, "sink_out_per_second",
+    ).select(F.timestamp_micros(F.unix_micros("minute") + F.col("_k") * 60_000_000)
+             .alias("minute"),
+             "_x", *values, "sink_out_per_second")
+
+    def fit(y: str) -> list[F.Column]:
+        return [F.regr_slope(F.col(y), F.col("_x")).alias(f"{y}_slope"),
+                F.regr_intercept(F.col(y), F.col("_x")).alias(f"{y}_icpt"),
+                F.count(F.col(y)).alias(f"{y}_points"),
+                F.min(F.col(y)).alias(f"{y}_lo"), F.max(F.col(y)).alias(f"{y}_hi"),
+                F.avg(F.col(y)).alias(f"{y}_mean")]
+
+    past = handed.groupBy("minute").agg(
+        *fit("writes"), *fit("avg_latency_seconds"),
+        F.avg("sink_out_per_second").alias("recent_sink_out_per_second"),
+        F.count(F.lit(1)).alias("_n"))
+    # A minute that was handed nothing has no past to forecast from.
+    joined = staged.join(past, on="minute")
 
     def trend(y: str) -> F.Column:
         """Least-squares line read one step ahead, kept within reach of recent values.
@@ -55,22 +95,18 @@ def forecast(minutes: DataFrame, sink_rate: DataFrame | None = None, history: in
         line may leave the window's range by at most half of that range, so a
         few scattered points cannot send the forecast far away.
         """
-        slope = F.regr_slope(F.col(y), F.col("_x")).over(w)
-        icpt = F.regr_intercept(F.col(y), F.col("_x")).over(w)
-        points = F.count(F.col(y)).over(w)
-        lo, hi = F.min(F.col(y)).over(w), F.max(F.col(y)).over(w)
+        lo, hi = F.col(f"{y}_lo"), F.col(f"{y}_hi")
         reach = (hi - lo) * 0.5
-        line = F.least(F.greatest(icpt + slope * F.col("_x"), lo - reach), hi + reach)
-        return F.when(points >= min_points, line).otherwise(F.avg(F.col(y)).over(w))
+        line = F.least(F.greatest(F.col(f"{y}_icpt") + F.col(f"{y}_slope") * F.col("_x"),
+                                  lo - reach), hi + reach)
+        return F.when(F.col(f"{y}_points") >= min_points, line).otherwise(F.col(f"{y}_mean"))
 
-    out = staged.select(
+    out = joined.where(F.col("_n") >= 3).select(
         "minute", "writes", "avg_latency_seconds",
         F.greatest(trend("writes"), F.lit(0.0)).alias("forecast_writes"),
         trend("avg_latency_seconds").alias("forecast_latency_seconds"),
-        F.avg("sink_out_per_second").over(w).alias("recent_sink_out_per_second"),
-        F.count(F.lit(1)).over(w).alias("_n"),
+        "recent_sink_out_per_second",
     )
     warn = (F.col("forecast_latency_seconds") > warn_seconds) | (
         (F.col("forecast_writes") / 60.0) > F.col("recent_sink_out_per_second"))
-    return out.where(F.col("_n") >= 3).drop("_n").withColumn(
-        "warn", F.coalesce(warn, F.lit(False)))
+    return out.withColumn("warn", F.coalesce(warn, F.lit(False)))
