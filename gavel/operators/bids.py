@@ -74,13 +74,18 @@ def category_quantiles(topic: DataFrame, accuracy: int = 10_000) -> DataFrame:
         "category", *[F.col("q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p99"])])
 
 
-def winners(topic: DataFrame) -> DataFrame:
-    """Highest-priced bid at or before expiry; ties to the earliest, then smallest bidder."""
+def winners(topic: DataFrame, auction_fields=()) -> DataFrame:
+    """Highest-priced bid at or before expiry; ties to the earliest, then smallest bidder.
+
+    ``auction_fields`` (of seller, category, expires) are carried from the
+    auction record used for the expiry check.
+    """
     bids = bid_view(topic, fields=["auction", "bidder", "price", "date_time"]).where(
         F.col("auction").isNotNull() & F.col("price").isNotNull()
         & F.col("date_time").isNotNull())
+    carried = [f for f in auction_fields if f != "expires"]
     ref = auction_reference(topic, require_expires=True).select(
-        F.col("id").alias("auction"), "expires")
+        F.col("id").alias("auction"), "expires", *carried)
     counting = bids.join(ref, on="auction").where(F.col("date_time") <= F.col("expires"))
     best = F.max(F.struct(
         F.col("price").alias("p"),
@@ -90,10 +95,34 @@ def winners(topic: DataFrame) -> DataFrame:
         F.col("bidder").alias("bidder"),
         F.col("date_time").alias("bid_time"),
     ))
-    top = counting.groupBy("auction").agg(best.alias("w"))
+    # The carried fields come from the one record per auction, so grouping by
+    # them as well does not split an auction.
+    top = counting.groupBy("auction", *auction_fields).agg(best.alias("w"))
     return top.select("auction", F.col("w.bidder").alias("bidder"),
                       convert_price(F.col("w.p")).alias("price"),
-                      F.col("w.bid_time").alias("bid_time"))
+                      F.col("w.bid_time").alias("bid_time"), *auction_fields)
+
+
+def seller_price_trends(topic: DataFrame) -> DataFrame:
+    """Winning prices of each seller's auctions per closing hour, against the hour before.
+
+    The per-seller window only sees one row per (seller, hour) with sales, so a
+    seller with a large share of the auctions still gives a short partition.
+    """
+    won = winners(topic, auction_fields=("seller", "expires")).where(F.col("seller").isNotNull())
+    hourly = won.groupBy("seller", floor_to("expires", "hour").alias("hour")).agg(
+        F.count(F.lit(1)).alias("auctions"),
+        F.sum("price").cast(TOTAL_TYPE).alias("_total"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    ).withColumn("avg_price", exact_mean(F.col("_total"), F.col("auctions")))
+    previous = Window.partitionBy("seller").orderBy("hour")
+    prev_avg = F.lag("avg_price").over(previous)
+    return hourly.select(
+        "seller", "hour", "auctions", "avg_price", "min_price", "max_price",
+        prev_avg.alias("prev_avg_price"),
+        (F.col("avg_price") - prev_avg).cast(TOTAL_TYPE).alias("price_change"),
+    )
 
 
 def late_bids(topic: DataFrame) -> DataFrame:

@@ -60,6 +60,46 @@ WHERE rn = 1
 """
 
 
+def seller_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per seller and closing hour, the converted winning prices of their auctions.
+
+    ``price_change`` compares the hour's mean winning price with the seller's
+    previous hour that had sales; a seller whose prices keep climbing across
+    hours is a lead for the shill-bidding check.
+    """
+    return b.seller_price_trends(read_topic(spark, tables_dir))
+
+
+SELLER_PRICE_TREND_SQL = f"""
+WITH w AS (
+  SELECT auction, seller, expires, price AS p FROM (
+    SELECT x.auction, r.seller, r.expires, x.price,
+           row_number() OVER (PARTITION BY x.auction ORDER BY x.price DESC, x.date_time ASC,
+                              x.bidder ASC NULLS LAST) AS rn
+    FROM {_BIDS} x JOIN {_REF_EXPIRING} r ON x.auction = r.id
+    WHERE x.price IS NOT NULL AND x.date_time IS NOT NULL AND x.date_time <= r.expires)
+  WHERE rn = 1 AND seller IS NOT NULL),
+h AS (
+  SELECT seller, date_trunc('hour', expires) AS hour, count(*) AS auctions,
+         sum(p::HUGEINT * 908) AS t, min(p) AS lo, max(p) AS hi
+  FROM w GROUP BY ALL),
+m AS (
+  SELECT seller, hour, auctions,
+         CAST((CASE WHEN t < 0 THEN '-' ELSE '' END)
+              || (((2 * abs(t) + auctions) // (2 * auctions)) // 1000)::VARCHAR || '.'
+              || lpad((((2 * abs(t) + auctions) // (2 * auctions)) % 1000)::VARCHAR, 3, '0')
+              AS DECIMAL(38,3)) AS avg_price,
+         CAST(CAST(lo AS DECIMAL(20,0)) * 0.908 AS DECIMAL(23,3)) AS min_price,
+         CAST(CAST(hi AS DECIMAL(20,0)) * 0.908 AS DECIMAL(23,3)) AS max_price
+  FROM h)
+SELECT seller, hour, auctions, avg_price, min_price, max_price,
+       lag(avg_price) OVER (PARTITION BY seller ORDER BY hour) AS prev_avg_price,
+       CAST(avg_price - lag(avg_price) OVER (PARTITION BY seller ORDER BY hour)
+            AS DECIMAL(38,3)) AS price_change
+FROM m
+"""
+
+
 def price_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Converted bid prices per auction category (unknown auctions form the null group)."""
     return b.category_prices(read_topic(spark, tables_dir))

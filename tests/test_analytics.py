@@ -13,6 +13,7 @@ CASES = [
     ("auction_bid_summary", an.auction_bid_summary, an.AUCTION_BID_SUMMARY_SQL),
     ("auction_winner", an.auction_winner, an.AUCTION_WINNER_SQL),
     ("price_by_category", an.price_by_category, an.PRICE_BY_CATEGORY_SQL),
+    ("seller_price_trend", an.seller_price_trend, an.SELLER_PRICE_TREND_SQL),
     ("top_auctions_by_bids", an.top_auctions_by_bids, an.TOP_AUCTIONS_BY_BIDS_SQL),
     ("top_local_sellers", an.top_local_sellers, an.TOP_LOCAL_SELLERS_SQL),
     ("state_spelling_report", an.state_spelling_report, an.STATE_SPELLING_REPORT_SQL),
