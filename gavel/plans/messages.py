@@ -100,7 +100,7 @@ def partition_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PARTITION_THROUGHPUT_SQL = """
 SELECT topic_partition, date_trunc('minute', log_time) AS log_minute,
-       count(*) AS messages, coalesce(sum(octet_length(payload::BLOB)), 0)::BIGINT AS payload_bytes,
+       count(*) AS messages, coalesce(sum(octet_length(encode(payload))), 0)::BIGINT AS payload_bytes,
        count(*) FILTER (WHERE payload IS NULL) AS null_payloads
 FROM (SELECT DISTINCT * FROM event_messages)
 GROUP BY ALL

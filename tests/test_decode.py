@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gavel import schemas
 from gavel.operators.decode import classify_messages
 from gavel.plans import messages
-from tests.helpers import duckdb_rows
+from tests.helpers import assert_same_rows, duckdb_rows
 
 _TS = re.compile(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?|T\d{2}:\d{2}:\d{2}(\.\d+)?Z?)$")
 _NUMBERS = {"id", "initial_bid", "initialBid", "reserve", "seller", "category", "auction",
@@ -162,3 +162,10 @@ def test_strict_decode_passes_on_clean_messages(spark):
 
     out = fail_on_malformed(classify_messages(df)).collect()
     assert [r["record_id"] for r in out] == [1]
+
+
+def test_partition_throughput_counts_utf8_bytes(spark, odd_dir, sf_mid):
+    # The sf0.01 payloads hold names with non-ASCII letters, which take two bytes.
+    for tables in (odd_dir, sf_mid):
+        assert_same_rows(messages.partition_throughput(spark, tables), tables,
+                         messages.PARTITION_THROUGHPUT_SQL)
