@@ -122,7 +122,9 @@ def page_rank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str
     ranks = kept.keep(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")), 1)
     dangling = dangling_mass(ranks)
     for round_no in range(1, rounds + 1):
-        flow = norm.join(ranks.select(F.col("node").alias("s"), "rank"), on="s") \
+        # Both joins take the whole rank table keyed on node, so one shuffle of
+        # it serves the round.
+        flow = norm.join(ranks, norm.s == ranks.node) \
             .groupBy("d").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         nxt = ranks.join(flow, ranks.node == flow.d, "left").select(
             "node", "has_out",
