@@ -77,16 +77,18 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         offered = both.join(labels, both.a == labels.node).select(
             F.col("b").alias("node"), F.col("label").alias("offer"))
         best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
+        # Each node carries its label from the start of the round, so the
+        # change count needs no join with the previous round.
         stepped = labels.join(best, on="node", how="left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"))
+            "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
+            F.col("label").alias("old"))
         parent = stepped.select(F.col("node").alias("p"), F.col("label").alias("pl"))
         jumped = stepped.join(parent, stepped.label == parent.p, "left").select(
-            "node", F.least("label", F.coalesce("pl", "label")).alias("label"))
+            "node", F.least("label", F.coalesce("pl", "label")).alias("label"), "old")
         jumped = kept.keep(jumped, round_no)
         # A full count also fills the cache of every partition of this round.
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), on="node") \
-            .where(F.col("label") != F.col("old")).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     else:
