@@ -10,10 +10,20 @@ from gavel.operators.graph import bid_edges, connected_components, page_rank
 from gavel.sources.tables import read_topic
 
 
+def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bid edge list, written once to the checkpoint folder.
+
+    The graph operators read their edges several times (each of their own
+    checkpoints starts from it), so without this every read would scan and
+    aggregate the whole topic again.
+    """
+    return bid_edges(read_topic(spark, tables_dir)).checkpoint(eager=True)
+
+
 def trading_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of persons connected by bidding on each other's auctions, with their size."""
     workspace.checkpoint_root(spark)
-    edges = bid_edges(read_topic(spark, tables_dir))
+    edges = _edges(spark, tables_dir)
     labels = connected_components(edges, src="bidder", dst="seller")
     # Persons whose only edge is to themselves form a group of one.
     loners = edges.where(F.col("bidder") == F.col("seller")).select(F.col("bidder").alias("node")) \
@@ -27,6 +37,6 @@ def trading_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seller_rank(spark: SparkSession, tables_dir: str, rounds: int = 20) -> DataFrame:
     """Persons ranked by a damped random walk from bidders to the sellers they bid with."""
     workspace.checkpoint_root(spark)
-    edges = bid_edges(read_topic(spark, tables_dir))
+    edges = _edges(spark, tables_dir)
     ranks = page_rank(edges, src="bidder", dst="seller", weight="bids", rounds=rounds)
     return ranks.select(F.col("node").alias("person"), "rank")
