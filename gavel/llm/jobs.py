@@ -7,8 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import language, tokens, toxicity
+from gavel.llm import (
+    decontaminate,
+    language,
+    mixing,
+    nearest,
+    personal,
+    repeats,
+    secrets,
+    similar,
+    tokens,
+    toxicity,
+)
 from gavel.sources import read_table
+from gavel.workspace import run_dir
 
 TOKEN_LIMIT = 1024
 
@@ -40,3 +52,70 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return tokens.count_tokens(read_table(spark, tables_dir, "documents"), path) \
         .withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class and number of near copies of every document."""
+    return similar.join_similar(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document, how many repeat a smaller document, and a digest of the rest."""
+    return repeats.remove_repeats(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors, by inner product of whole 256ths, of every fiftieth vector."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = read_table(spark, tables_dir, "embeddings").where(F.col("embedding").isNotNull() & ~odd) \
+        .select("vec_id", whole.alias("vector"))
+    return nearest.search(nearest.build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return decontaminate.find_items(read_table(spark, tables_dir, "documents"),
+                                    read_table(spark, tables_dir, "benchmark"))
+
+
+def _listed(spans):
+    """kind:start:end of every span, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _number(spans: str, kind: str):
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document, scanned through a ledger of its own."""
+    docs = read_table(spark, tables_dir, "documents").select(F.col("doc_id").alias("path"), "text")
+    found = secrets.scan_versions(docs, run_dir(spark, "secret-ledger"))
+    base = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select(
+        F.col("path").alias("doc_id"),
+        *[_number("spans", k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
+        F.sha2(_listed(base), 256).alias("base_sha256"), _listed("spans").alias("spans"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = personal.find_personal(docs, personal.fit_field(personal.labelled_runs(docs)))
+    found = found.withColumn("base", F.filter("spans", lambda s: s["base"]))
+    return found.select("doc_id", *[_number("base", k).alias(f"n_{k}") for k in personal.KINDS],
+                        F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
+
+
+def document_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, topic): the cluster label of a document's embedding, which has the document's id."""
+    return read_table(spark, tables_dir, "embeddings").groupBy(F.col("vec_id").alias("doc_id")) \
+        .agg(F.min("label").alias("topic"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A sample of the documents whose tokens are spread more evenly over sources, languages and topics."""
+    return mixing.mix(read_table(spark, tables_dir, "documents"), document_topics(spark, tables_dir)) \
+        .select("doc_id", "source", "lang", "mix_probability")

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gavel.llm.textblocks import BASE, CODE_BITS, letter_grams, text_blocks
 
@@ -138,19 +139,19 @@ def _highest(texts: list[str], model: ToxicityModel) -> np.ndarray:
     return found
 
 
-def _raw_scores(rows: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
-    """The ``keep`` columns of every row and ``raw``, the highest difference of its text."""
+def _raw_scores(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``rows`` and ``raw``, the highest difference of each text."""
     shared = rows.sparkSession.sparkContext.broadcast(model)
-    schema = ", ".join(f"`{n}` {t}" for n, t in rows.select(*keep).dtypes) + ", raw double"
+    place = rows.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw = [np.zeros(0)]
-            raw += [_highest(texts, shared.value) for _, _, texts in text_blocks(batch.column(0), BLOCK)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(np.concatenate(raw))],
-                                             [*keep, "raw"])
+            raw += [_highest(texts, shared.value) for _, _, texts in text_blocks(batch.column(place), BLOCK)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(raw))],
+                                             [*batch.schema.names, "raw"])
 
-    return rows.select("text", *keep).mapInArrow(run, schema)
+    return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("raw", DoubleType())]))
 
 
 def _calibration(raw: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -194,17 +195,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_
         .select("top.gram", "top.difference").toPandas()
     slot, bits = _slots(table["gram"].to_numpy().astype(np.uint64))
     difference[slot], check[slot] = table["difference"].to_numpy(), bits
-    held = _raw_scores(rows.where(kept_back), ToxicityModel(difference, check), ["toxic"]).toPandas()
+    held = _raw_scores(rows.where(kept_back), ToxicityModel(difference, check)).select("toxic", "raw").toPandas()
     rows.unpersist(), counts.unpersist()
     slope, middle = _calibration(held["raw"].to_numpy(), held["toxic"].to_numpy().astype(int))
     return ToxicityModel(difference, check, slope, middle)
 
 
+def _probability(model: ToxicityModel):
+    raw = F.least(F.greatest(model.slope * (F.col("raw") - model.middle), F.lit(-40.0)), F.lit(40.0))
+    return 1 / (1 + F.exp(-raw))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score): the probability that each text is toxic; null and empty texts are not.
 
     One row for every row of ``docs`` (doc_id, text), repeated ids included;
     other columns are left out.
     """
-    raw = F.least(F.greatest(model.slope * (F.col("raw") - model.middle), F.lit(-40.0)), F.lit(40.0))
-    return _raw_scores(docs, model, ["doc_id"]).select("doc_id", (1 / (1 + F.exp(-raw))).alias("score"))
+    return _raw_scores(docs.select("text", "doc_id"), model).select("doc_id", _probability(model).alias("score"))
+
+
+def mark_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` with all its columns and ``toxicity``, the score; a column of that name is replaced."""
+    names = [c for c in docs.columns if c not in ("toxicity", "raw")]
+    return _raw_scores(docs.select(*names), model).select(*names, _probability(model).alias("toxicity"))
