@@ -34,8 +34,8 @@ PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)    # every difference modulo 31 occurs between two of these
 ANCHOR = WINDOW - PERIOD + 1      # words; any window holds anchors at all places modulo 31
 BITMAP_BITS = 27                  # 16 MB
-GROUP_CHARS = 1 << 24             # text whose windows are compared in one group, about
-BLOCK = 1 << 22
+GROUP_CHARS = 1 << 26           # text whose windows are compared in one group, about
+BLOCK = 1 << 21
 
 
 class _Block:
@@ -131,7 +131,7 @@ def _positions(docs: np.ndarray, places: np.ndarray) -> tuple[list, list]:
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """(doc_id, places): packed 32-bit word places where a window starts that a smaller document has.
 
-    A document can have several rows.  ``docs`` holds (doc_id long, text).
+    A document has at most one row for each group its windows are compared in.
     """
     bits = _group_bits(docs)
     shared = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(docs, bits))
