@@ -34,9 +34,8 @@ def even_targets(cells: DataFrame, dimensions: tuple[str, ...], evenness: float
     targets = {}
     for name in dimensions:
         sums = cells.groupBy(name).agg(F.pow(F.sum("tokens"), F.lit(evenness)).alias("part"))
-        whole = sums.agg(F.sum("part").alias("whole"))
-        targets[name] = sums.join(F.broadcast(whole)).select(  # the whole is one row
-            F.col(name).alias("value"), (F.col("part") / F.col("whole")).alias("share"))
+        whole = sums.agg(F.sum("part")).first()[0] or 1.0
+        targets[name] = sums.select(F.col(name).alias("value"), (F.col("part") / whole).alias("share"))
     return targets
 
 

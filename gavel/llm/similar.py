@@ -29,18 +29,23 @@ from gavel.workspace import checkpoint_root
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-COORDINATES = 32
+COORDINATES = 64
 RECALL = 0.9999
-DEPTH = 3            # splits before what is left is compared in blocks
+DEPTH = 2            # splits before what is left is compared in blocks
 NODE_SIZE = 400      # texts compared by brute force at once
 _FACTORS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def runs_for(recall: float = RECALL, threshold: float = THRESHOLD, depth: int = DEPTH) -> int:
-    """Runs after which a pair at the threshold has met with probability ``recall``."""
+    """Runs after which a pair at the threshold has met with probability ``recall``.
+
+    A pair's coordinates agree about as often as its shingles do; two standard
+    deviations are taken off for pairs that are unlucky with theirs.
+    """
+    agree = threshold - 2 * math.sqrt(threshold * (1 - threshold) / COORDINATES)
     second, lost = 1 / threshold - 1, 0.0
     for _ in range(depth):
-        apart = 1 - threshold + threshold * lost
+        apart = 1 - agree + agree * lost
         lost = (1 - second) * apart + second * apart ** 2
     return math.ceil(math.log(1 - recall) / math.log(lost))
 
