@@ -58,6 +58,7 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 
@@ -74,6 +75,25 @@ def parse_loose(text: Column) -> Column:
     return F.from_json(text, LOOSE_PAYLOAD, JSON_OPTIONS)
 
 
+def one_value(text: Column) -> Column:
+    """Whether the text is a single JSON value; the parser itself ignores what follows the first."""
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", JSON_OPTIONS)
+    return F.coalesce(F.size(listed) == 1, F.lit(False))
+
+
+_TEXT_FIELDS = sorted({f.name for e in (schemas.PERSON, schemas.AUCTION, schemas.BID) for f in e.fields
+                       if isinstance(f.dataType, T.StringType)})
+
+
+def bad_text(text: Column) -> Column:
+    """True when a text field holds a number, a truth value, an object or a list.
+
+    The parser would turn these into text.  Quotes inside a value are escaped,
+    so a field's name between plain quotes and before a colon is the field.
+    """
+    return text.rlike(rf'"({"|".join(_TEXT_FIELDS)})"\s*:\s*[^"n\s]')
+
+
 def parse_timestamp(text: Column) -> Column:
     """UTC timestamp from accepted text, truncated to milliseconds; null otherwise."""
     frac = F.rpad(F.regexp_extract(text, r"\.(\d{1,3})", 1), 3, "0")

@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from gavel import schemas
 from gavel.functions.jsonfns import (
     CORRUPT,
+    bad_text,
     bad_timestamp,
+    one_value,
     parse_loose,
     parse_raw,
     timestamp_texts,
@@ -45,8 +47,8 @@ def _outcome(raw: Column, text: Column, payload: Column) -> Column:
         F.when(payload.isNull(), "null")
         .when(text == "", "blank")
         .when(~one_object, "invalid_json")
-        .when(typed_failed & syntax_failed, "invalid_json")
-        .when(typed_failed | wrong_time, "bad_field")
+        .when((typed_failed & syntax_failed) | ~one_value(text), "invalid_json")
+        .when(typed_failed | wrong_time | bad_text(text), "bad_field")
         .when(tag.isNull() | ~tag.isin(*KNOWN_TAGS), "unknown_tag")
         .otherwise("ok")
     )

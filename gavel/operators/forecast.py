@@ -51,9 +51,12 @@ def write_minutes(writes: DataFrame) -> DataFrame:
 
 
 def forecast(minutes: DataFrame, sink_rate: DataFrame | None = None, history: int = 10,
-             warn_seconds: float = 2.0, min_points: int = 5) -> DataFrame:
+             warn_seconds: float = 2.0) -> DataFrame:
     """Forecast for each minute from the ``history`` minutes before it.
 
+    The last row is the minute after the last one in ``minutes``, the one still
+    to come, without observed values.
+
     Each minute hands its values to each of the ``history`` minutes after it,
     and every minute then aggregates what it was handed.  That is a hash
     aggregation spread over the cluster; an ordered window over the whole
@@ -72,36 +75,26 @@ def forecast(minutes: DataFrame, sink_rate: DataFrame | None = None, history: in
         "minute", "_x", *values, "sink_out_per_second",
     ).select(F.timestamp_micros(F.unix_micros("minute") + F.col("_k") * 60_000_000)
              .alias("minute"),
-             "_x", *values, "sink_out_per_second")
+             "_k", "_x", *values, "sink_out_per_second")
 
     def fit(y: str) -> list[F.Column]:
         return [F.regr_slope(F.col(y), F.col("_x")).alias(f"{y}_slope"),
                 F.regr_intercept(F.col(y), F.col("_x")).alias(f"{y}_icpt"),
-                F.count(F.col(y)).alias(f"{y}_points"),
-                F.min(F.col(y)).alias(f"{y}_lo"), F.max(F.col(y)).alias(f"{y}_hi"),
                 F.avg(F.col(y)).alias(f"{y}_mean")]
 
     past = handed.groupBy("minute").agg(
         *fit("writes"), *fit("avg_latency_seconds"),
         F.avg("sink_out_per_second").alias("recent_sink_out_per_second"),
-        F.count(F.lit(1)).alias("_n"))
-    # A minute that was handed nothing has no past to forecast from.
-    joined = staged.join(past, on="minute")
+        F.min("_k").alias("_k"))
+    # Minutes with a minute right before them: all but the first, and the next one to come.
+    joined = past.where(F.col("_k") == 1).join(staged.select("minute", *values), "minute", "left")
 
     def trend(y: str) -> F.Column:
-        """Least-squares line read one step ahead, kept within reach of recent values.
-
-        With fewer than ``min_points`` values in the window the mean is used; the
-        line may leave the window's range by at most half of that range, so a
-        few scattered points cannot send the forecast far away.
-        """
-        lo, hi = F.col(f"{y}_lo"), F.col(f"{y}_hi")
-        reach = (hi - lo) * 0.5
-        line = F.least(F.greatest(F.col(f"{y}_icpt") + F.col(f"{y}_slope") * F.col("_x"),
-                                  lo - reach), hi + reach)
-        return F.when(F.col(f"{y}_points") >= min_points, line).otherwise(F.col(f"{y}_mean"))
-
-    out = joined.where(F.col("_n") >= 3).select(
+        """Least-squares line read one step ahead; one value alone stands for itself."""
+        line = F.col(f"{y}_icpt") + F.col(f"{y}_slope") * (F.unix_seconds("minute") / F.lit(60.0))
+        return F.coalesce(line, F.col(f"{y}_mean"))
+
+    out = joined.select(
         "minute", "writes", "avg_latency_seconds",
         F.greatest(trend("writes"), F.lit(0.0)).alias("forecast_writes"),
         trend("avg_latency_seconds").alias("forecast_latency_seconds"),

@@ -12,6 +12,8 @@ plan's lineage and lets a lost executor recompute only the last round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,12 +61,12 @@ class _Rounds:
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100, checkpoint_every: int = 4) -> DataFrame:
+                         checkpoint_every: int = 4) -> DataFrame:
     """(node, component): component is the smallest node id reachable from node.
 
     Each round a node takes the smallest label among itself and its neighbours,
     then jumps to its label's label, which halves chains quickly.  Rounds stop
-    when no label changes.
+    when no label changes; labels only ever get smaller, so they do stop.
     """
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
@@ -73,7 +75,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         pairs.select(F.col("b").alias("node"))).distinct() \
         .withColumn("label", F.col("node")).checkpoint(eager=True)
     kept = _Rounds(checkpoint_every)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         offered = both.join(labels, both.a == labels.node).select(
             F.col("b").alias("node"), F.col("label").alias("offer"))
         best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
@@ -91,8 +93,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         labels = jumped.select("node", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     return kept.keep(labels, checkpoint_every).select("node", F.col("label").alias("component"))
 
 

@@ -1,7 +1,7 @@
 """Scoring bidders that may be bidding up the auctions of a seller they are tied to.
 
 Shill bidders push prices up on one seller's auctions and rarely win them.
-For every (bidder, seller) pair with enough bids the job computes:
+For every (bidder, seller) pair the job computes:
 
 * concentration: share of the bidder's bids that went to this seller's auctions;
 * coverage: share of the seller's bid-on auctions that this bidder bid on;
@@ -13,8 +13,7 @@ For every (bidder, seller) pair with enough bids the job computes:
 The score is a weighted mean of these in [0, 1], scaled by how much evidence
 the pair has (``auctions / (auctions + 2)``), so a pattern repeated over many
 auctions outranks one seen once; each bidder is reported with the seller that
-gives the highest score.  Pairs need ``min_bids`` bids on at least
-``min_auctions`` auctions.  Every input is an aggregate over
+gives the highest score.  Every input is an aggregate over
 bids (grouped on the map side first), so busy auctions and bidders do not
 gather in single tasks.
 """
@@ -32,7 +31,7 @@ WEIGHTS = {"concentration": 0.3, "coverage": 0.2, "loss_share": 0.2, "raise_shar
            "reciprocal": 0.1}
 
 
-def shill_scores(topic: DataFrame, min_bids: int = 3, min_auctions: int = 2) -> DataFrame:
+def shill_scores(topic: DataFrame) -> DataFrame:
     bids = bid_view(topic, fields=["auction", "bidder", "price", "date_time"]).where(
         F.col("auction").isNotNull() & F.col("bidder").isNotNull())
     sellers = latest_auctions(topic).where(F.col("seller").isNotNull()) \
@@ -60,7 +59,7 @@ def shill_scores(topic: DataFrame, min_bids: int = 3, min_auctions: int = 2) ->
         F.count_distinct("auction").alias("seller_auctions"))
     reverse = per_pair.select(F.col("seller").alias("bidder"), F.col("bidder").alias("seller"),
                               F.lit(True).alias("reciprocal"))
-    feats = (per_pair.where((F.col("bids") >= min_bids) & (F.col("auctions") >= min_auctions))
+    feats = (per_pair
              .join(bidder_total, on="bidder")
              .join(seller_auctions, on="seller")
              .join(reverse, on=["bidder", "seller"], how="left"))

@@ -11,22 +11,28 @@ DataFrame form of the job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gavel import workspace
+from gavel import schemas, workspace
 from gavel.operators.events import auction_view, person_view
+from gavel.operators.matching import LOCAL_CATEGORY, LOCAL_STATES
 from gavel.sources.tables import read_topic
 
 RESULT_SCHEMA = "auction_results"
 RESULT_TABLE = f"{RESULT_SCHEMA}.local_item_suggestion"
 
-# The seller match as Spark SQL over the registered views.
+# Markers are filled from the operator's category and states; a seller's records multiply, as there.
 SELLER_MATCH_SPARK_SQL = """
-SELECT P.name, P.city, P.state, A.id, A.date_time AS auction_date_time,
-       current_timestamp() AS processing_time
-FROM auctions AS A
-INNER JOIN persons AS P ON A.seller = P.id
-WHERE A.category = 10 AND P.state IN ('or', 'id', 'ca')
+WITH listings AS (
+    SELECT seller AS person, id, date_time AS auction_date_time FROM auctions WHERE category = :category
+), sellers AS (
+    SELECT id AS person, name, city, state FROM persons WHERE state IN ({states})
+)
+SELECT name, city, state, id, auction_date_time, now() AS processing_time
+FROM sellers JOIN listings USING (person)
 """
 
 
@@ -35,19 +41,30 @@ def register_views(spark: SparkSession, topic: DataFrame) -> None:
     auction_view(topic).createOrReplaceTempView("auctions")
 
 
+def _result_folder(spark: SparkSession) -> str:
+    return f"{workspace.table_dir(spark, RESULT_SCHEMA)}/local_item_suggestion"
+
+
 def create_result_table(spark: SparkSession) -> None:
-    location = workspace.table_dir(spark, RESULT_SCHEMA)
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {RESULT_SCHEMA} LOCATION '{location}'")
+    """Create the schema and table if absent; sessions that share a checkpoint folder share the rows."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {RESULT_SCHEMA}")
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {RESULT_TABLE} (
             name STRING, city STRING, state STRING, id BIGINT,
-            auction_date_time TIMESTAMP, processing_time TIMESTAMP
-        ) USING parquet""")
+            auction_date_time TIMESTAMP, processing_time TIMESTAMP, run STRING
+        ) USING parquet PARTITIONED BY (run) LOCATION '{_result_folder(spark)}'""")
 
 
 def local_item_suggestion_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The seller match run as SQL text over named views, stored in the result table."""
+    """The seller match run as SQL text over named views, stored in the result table.
+
+    Each run adds a partition of its own, so the results of earlier runs stay readable.
+    """
     register_views(spark, read_topic(spark, tables_dir))
     create_result_table(spark)
-    spark.sql(f"INSERT OVERWRITE TABLE {RESULT_TABLE} {SELLER_MATCH_SPARK_SQL}")
-    return spark.table(RESULT_TABLE)
+    run = uuid.uuid4().hex
+    states = {f"state{i}": state for i, state in enumerate(LOCAL_STATES)}
+    query = SELLER_MATCH_SPARK_SQL.format(states=", ".join(f":{name}" for name in states))
+    spark.sql(query, args={"category": LOCAL_CATEGORY, **states}) \
+        .withColumn("run", F.lit(run)).write.insertInto(RESULT_TABLE)
+    return spark.read.schema(schemas.SUGGESTION).parquet(f"{_result_folder(spark)}/run={run}")

@@ -10,8 +10,9 @@ job given the folder of an earlier run resumes from its saved progress.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,19 +55,28 @@ def _folder(spark: SparkSession, job: str, folder: str | None) -> str:
     return folder or workspace.run_dir(spark, job)
 
 
+def _print_rows(rows: Iterator[Row]) -> None:
+    for row in rows:
+        print(*row, sep=", ")
+
+
 def stream_currency_conversion(spark: SparkSession, tables_dir: str, folder: str | None = None,
-                               print_rows: int = 20, max_files_per_trigger: int | None = None
+                               print_rows: bool = True, max_files_per_trigger: int | None = None
                                ) -> DataFrame:
-    """Convert bid prices continuously; each batch is stored and its first rows printed."""
+    """Convert bid prices continuously; each batch is stored and all of its rows printed.
+
+    Rows are printed where they are processed, to the executors' logs.
+    """
     out = _folder(spark, "stream_currency_conversion", folder)
     rows = converted_bids(stream_topic(spark, tables_dir,
                                        max_files_per_trigger=max_files_per_trigger))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # stored and printed from one run of the plan
         runs.write_batch(batch, f"{out}/rows", batch_id)
         if print_rows:
-            print(f"converted bids, batch {batch_id}")
-            batch.show(print_rows, truncate=False)
+            batch.foreachPartition(_print_rows)
+        batch.unpersist()
 
     runs.run_available(rows.writeStream.foreachBatch(emit), f"{out}/checkpoint")
     return runs.read_batches(spark, f"{out}/rows", CONVERSION_SCHEMA).drop("batch_id")
@@ -254,12 +264,11 @@ def throughput_benchmark(spark: SparkSession, tables_dir: str, folder: str | Non
         started = time.perf_counter()
         query = runs.run_available(writer, f"{out}/{name}")
         seconds = time.perf_counter() - started
-        progress = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-        state_rows = sum(op.get("numRowsTotal", 0)
-                         for op in (progress[-1].get("stateOperators", []) if progress else []))
-        state_bytes = sum(op.get("memoryUsedBytes", 0)
-                          for op in (progress[-1].get("stateOperators", []) if progress else []))
-        results.append((name, events, len(progress), round(seconds, 3),
+        # Batches are numbered from 0; the list of recent ones forgets the first.
+        last = query.lastProgress or {"batchId": -1, "stateOperators": []}
+        state_rows = sum(op["numRowsTotal"] for op in last["stateOperators"])
+        state_bytes = sum(op["memoryUsedBytes"] for op in last["stateOperators"])
+        results.append((name, events, last["batchId"] + 1, round(seconds, 3),
                         float(events) / seconds if seconds > 0 else None,
                         int(state_rows), int(state_bytes)))
     schema = ("job string, events bigint, batches int, seconds double, events_per_second double, "

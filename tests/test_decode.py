@@ -169,3 +169,19 @@ def test_partition_throughput_counts_utf8_bytes(spark, odd_dir, sf_mid):
     for tables in (odd_dir, sf_mid):
         assert_same_rows(messages.partition_throughput(spark, tables), tables,
                          messages.PARTITION_THROUGHPUT_SQL)
+
+
+def test_one_object_with_fields_of_the_right_type(spark):
+    # Malformed payloads made up for the test.
+    cases = {
+        '{"event_type": 2}}': "invalid_json",
+        '{"event_type": 2} {"x": 1}': "invalid_json",
+        '{"event_type": 2},{"x": 1}': "invalid_json",
+        '{"event_type": 2, "x": NaN}': "invalid_json",
+        '{"event_type": 0, "person": {"name": 5}}': "bad_field",
+        '{"event_type": 0, "person": {"name": null, "extra": "\\"name\\": 5"}}': "ok",
+        '{"event_type": 2, "x": {"y": [1]}}': "ok",
+    }
+    rows = spark.createDataFrame([(i, 0, None, None, p) for i, p in enumerate(cases)], schemas.MESSAGES)
+    got = {r["payload"]: r["outcome"] for r in classify_messages(rows).collect()}
+    assert got == cases

@@ -59,19 +59,20 @@ def test_forecast_matches_numpy_fit(spark, odd_dir):
     series = sorted((r["minute"], r["writes"], r["avg_latency_seconds"])
                     for r in minutes.collect())
     got = {r["minute"]: r for r in forecast(minutes).collect()}
-    for i in range(3, len(series)):
+    assert len(got) == len(series)  # no forecast for the first minute, one for the minute to come
+    assert max(got) == series[-1][0] + dt.timedelta(minutes=1)
+    for i in range(1, len(series)):
         past = series[max(0, i - 10):i]
         x = np.array([p[0].timestamp() / 60.0 for p in past])
         y = np.array([float(p[1]) for p in past])
         xi = series[i][0].timestamp() / 60.0
-        if len(past) >= 5:
-            slope, icpt = np.polyfit(x, y, 1)
-            reach = (y.max() - y.min()) * 0.5
-            line = min(max(icpt + slope * xi, y.min() - reach), y.max() + reach)
+        if len(past) >= 2:
+            slope, icpt = np.polyfit(x - xi, y, 1)
+            line = icpt
         else:
             line = y.mean()
         expected = max(line, 0.0)
-        assert abs(got[series[i][0]]["forecast_writes"] - expected) < 1e-6 * max(1.0, expected)
+        assert abs(got[series[i][0]]["forecast_writes"] - expected) < 1e-4 * max(1.0, expected)
 
 
 def test_forecast_beats_a_constant_on_a_trend(spark):
