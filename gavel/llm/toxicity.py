@@ -70,16 +70,20 @@ def learning_rows(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of a whole task, merged as it goes, so that a gram leaves it once."""
+    known, sums = np.zeros(0, np.uint64), np.zeros((2, 0))
     for batch in batches:
         toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
         for a, b, texts in text_blocks(batch.column(0)):
             grams, _, ends = letter_grams(texts, ORDER)
-            of = np.repeat(toxic[a:b], np.diff(ends))
-            keys, at = np.unique(grams, return_inverse=True)
-            bad = np.bincount(at, of, len(keys)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(_slots(keys)[0]), pa.array(keys.astype(np.int64)), pa.array(bad),
-                 pa.array(np.bincount(at, minlength=len(keys)) - bad)], ["slot", "gram", "bad", "good"])
+            bad = np.repeat(toxic[a:b], np.diff(ends))
+            keys, at = np.unique(np.concatenate([known, grams]), return_inverse=True)
+            sums = np.stack([np.bincount(at, np.concatenate([old, new]), len(keys))
+                             for old, new in zip(sums, (bad, ~bad))])
+            known = keys
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(_slots(known)[0]), pa.array(known.astype(np.int64)),
+         *(pa.array(s.astype(np.int64)) for s in sums)], ["slot", "gram", "bad", "good"])
 
 
 def _shared(grams: DataFrame, orders: tuple[int, ...]) -> DataFrame:
