@@ -53,7 +53,8 @@ def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def learning_rows(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS) -> DataFrame:
     """(doc_id, text, toxic) of at most about ``rows_per_class`` texts of each class.
 
-    Rows are taken by a hash of their id, in the share that gives this number.
+    Rows are taken by a hash of their id, in the share that gives this number, so
+    the chosen ids fit into every task and the texts need not be shuffled to them.
     Ids with a null label, or labelled both ways, teach nothing.
     """
     marked = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id") \
@@ -66,7 +67,7 @@ def learning_rows(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS
             .otherwise(share)
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
     chosen = marked.where(place < share).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(chosen, "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
