@@ -64,12 +64,13 @@ def fit_languages(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -
     """Learn from ``docs`` (doc_id, text, lang); rows with a null lang or text teach nothing.
 
     At most about ``rows_per_language`` texts of each language are used, taken
-    by a hash of their id.
+    by a hash of their id.  The shares go to every task: they are one number per
+    language, where the model itself has a row of weights.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
     shares = known.groupBy("lang").agg(F.least(F.lit(1.0), rows_per_language / F.count(F.lit(1))).alias("share"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    sums = known.join(shares, "lang").where(place < F.col("share")).select("text", "lang") \
+    sums = known.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("text", "lang") \
         .mapInArrow(_count, "lang string, bucket long, n long") \
         .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(sums["lang"].unique())
