@@ -32,7 +32,9 @@ THRESHOLD = 0.8
 COORDINATES = 64
 RECALL = 0.9999
 DEPTH = 2            # splits before what is left is compared in blocks
-NODE_SIZE = 400      # texts compared by brute force at once
+NODE_SIZE = 400      # texts that are few enough not to be split further
+BLOCK_SIZE = 1600    # texts compared by brute force at once, where no split is left
+BLOCK_SHINGLES = 1 << 21  # their shingles together, so that long texts fit into memory too
 _FACTORS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -100,31 +102,36 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _split(nodes: DataFrame, threshold: float) -> DataFrame:
-    """(node, rep, coordinates) after one split; ``nodes`` has the same columns."""
+    """(node, rep, n, coordinates) after one split; ``nodes`` has the same columns."""
     pick = F.pmod(F.xxhash64("node", F.lit("first")), F.lit(COORDINATES)).cast("int")
     step = F.pmod(F.xxhash64("node", F.lit("step")), F.lit(COORDINATES - 1)).cast("int") + 1
     more = F.pmod(F.xxhash64("node", F.lit("more")), F.lit(1 << 20)) < int((1 / threshold - 1) * (1 << 20))
     picks = F.when(more, F.array(pick, F.pmod(pick + step, F.lit(COORDINATES)))).otherwise(F.array(pick))
-    return nodes.select("node", "rep", "coordinates", F.explode(picks).alias("pick")).select(
-        F.xxhash64("node", "pick", F.get("coordinates", F.col("pick"))).alias("node"), "rep", "coordinates")
+    return nodes.select("node", "rep", "n", "coordinates", F.explode(picks).alias("pick")).select(
+        F.xxhash64("node", "pick", F.get("coordinates", F.col("pick"))).alias("node"), "rep", "n", "coordinates")
 
 
-def _leaves(sets: DataFrame, runs: int, depth: int, threshold: float, node_size: int) -> DataFrame:
+def _leaves(sets: DataFrame, runs: int, depth: int, threshold: float, node_size: int,
+            block_size: int) -> DataFrame:
     """(node, side, rep): the texts to compare in each node, by side if ``side`` is not null."""
     at = sets.select(F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs).cast("long"))).alias("node"),
-                     F.col("doc_id").alias("rep"), "coordinates")
+                     F.col("doc_id").alias("rep"), "n", "coordinates")
+    light = F.col("shingles") <= BLOCK_SHINGLES
     found = None
     for level in range(1, depth + 1):
         at = _split(at, threshold)
-        sizes = at.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
+        sizes = at.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("shingles")) \
+            .where(F.col("size") > 1)
         at = at.join(sizes, "node").checkpoint()
-        small = at.where(F.col("size") <= node_size).select("node", F.lit(None).cast("int").alias("side"), "rep")
+        fits = (F.col("size") <= node_size) & light
+        small = at.where(fits).select("node", F.lit(None).cast("int").alias("side"), "rep")
         found = small if found is None else found.unionByName(small)
-        at = at.where(F.col("size") > node_size)
+        at = at.where(~fits)
         if level < depth:
-            at = at.drop("size")
-    # Blocks of half a node's size meet in pairs; a block also meets itself.
-    blocks = F.ceil(F.col("size") / (node_size / 2)).cast("int")
+            at = at.drop("size", "shingles")
+    # Blocks of half the size that is compared at once meet in pairs; a block also meets itself.
+    blocks = F.when((F.col("size") <= block_size) & light, 1).otherwise(F.ceil(F.greatest(
+        F.col("size") / (block_size / 2), F.col("shingles") / (BLOCK_SHINGLES / 2)))).cast("int")
     own = F.pmod(F.xxhash64("rep", "node"), blocks).cast("int")
     pairs = at.select("node", "rep", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     return found.unionByName(pairs.select(
@@ -221,7 +228,7 @@ def _linked(reps: list, links: list, roots: list) -> pa.RecordBatch:
 
 
 def join_similar(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL,
-                 node_size: int = NODE_SIZE, depth: int = DEPTH) -> DataFrame:
+                 node_size: int = NODE_SIZE, depth: int = DEPTH, block_size: int = BLOCK_SIZE) -> DataFrame:
     """(doc_id, class_id, links) of every row of ``docs`` (doc_id, text), whose ids are unique whole numbers.
 
     ``links`` counts the other documents at or above the threshold.  Documents
@@ -237,7 +244,8 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD, recall: float =
     firsts = sketched.groupBy(*equal).agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"))
     member = sketched.select("doc_id", *equal).join(firsts, equal).select("doc_id", "rep", "copies").checkpoint()
     sets = member.where(F.col("doc_id") == F.col("rep")).select("doc_id", "copies")
-    leaves = _leaves(sets.join(sketched, "doc_id"), runs_for(recall, threshold, depth), depth, threshold, node_size)
+    leaves = _leaves(sets.join(sketched, "doc_id"), runs_for(recall, threshold, depth), depth, threshold,
+                     node_size, block_size)
     # Runs often gather the same texts again: such a node is compared once.
     twins = leaves.groupBy("node").agg(
         F.sum(F.xxhash64("rep", "side").cast("decimal(38,0)")).alias("all"), F.count(F.lit(1)).alias("size")) \
