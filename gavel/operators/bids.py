@@ -4,8 +4,8 @@ Bids are by far the largest part of the topic and one auction can draw a
 large share of them.  Jobs therefore aggregate bids per auction first (Spark
 combines on the map side, so a hot auction shrinks to one row per task) and
 only then join the small per-auction result to auction records.  Where a join
-has to see single bids (winners, expiry checks, quantiles), the auction side
-holds one row per id and adaptive execution splits a skewed auction key.
+has to see single bids (winners, expiry checks, quantiles), the heaviest
+auctions are split over several tasks (see :mod:`gavel.operators.skew`).
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from gavel.functions.money import TOTAL_TYPE, convert_price, exact_mean
 from gavel.functions.timefns import floor_to, seconds_between
 from gavel.operators.entities import auction_reference, latest_auctions
 from gavel.operators.events import auction_view, bid_view, person_view
+from gavel.operators.skew import join_split
 
 
 def priced_bids(topic: DataFrame, keep=()) -> DataFrame:
@@ -31,6 +32,11 @@ def priced_bids_all(topic: DataFrame) -> DataFrame:
     return bids.withColumn("price", convert_price("price"))
 
 
+def _bid_auctions(topic: DataFrame) -> DataFrame:
+    """The auction of every landed bid, copies included: enough to find the busiest auctions."""
+    return bid_view(topic, fields=["auction"], dedup=False)
+
+
 def per_auction(bids: DataFrame) -> DataFrame:
     return bids.groupBy("auction").agg(
         F.count(F.lit(1)).alias("bids"),
@@ -68,7 +74,7 @@ def category_prices(topic: DataFrame) -> DataFrame:
 def category_quantiles(topic: DataFrame, accuracy: int = 10_000) -> DataFrame:
     bids = priced_bids(topic).where(F.col("price").isNotNull())
     ref = auction_reference(topic).select(F.col("id").alias("auction"), "category")
-    joined = bids.join(ref, on="auction", how="left")
+    joined = join_split(bids.select("auction", "price"), ref, "auction", how="left", counted=_bid_auctions(topic))
     q = F.percentile_approx(F.col("price").cast("double"), [0.25, 0.5, 0.75, 0.99], accuracy)
     return joined.groupBy("category").agg(q.alias("q")).select(
         "category", *[F.col("q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p99"])])
@@ -86,7 +92,7 @@ def winners(topic: DataFrame, auction_fields=()) -> DataFrame:
     carried = [f for f in auction_fields if f != "expires"]
     ref = auction_reference(topic, require_expires=True).select(
         F.col("id").alias("auction"), "expires", *carried)
-    counting = bids.join(ref, on="auction").where(F.col("date_time") <= F.col("expires"))
+    counting = join_split(bids, ref, "auction", counted=_bid_auctions(topic)).where(F.col("date_time") <= F.col("expires"))
     best = F.max(F.struct(
         F.col("price").alias("p"),
         (-F.unix_micros("date_time")).alias("t"),
@@ -130,7 +136,7 @@ def late_bids(topic: DataFrame) -> DataFrame:
         F.col("auction").isNotNull() & F.col("date_time").isNotNull())
     ref = auction_reference(topic, require_expires=True).select(
         F.col("id").alias("auction"), "expires")
-    late = bids.join(ref, on="auction").where(F.col("date_time") > F.col("expires"))
+    late = join_split(bids, ref, "auction", counted=_bid_auctions(topic)).where(F.col("date_time") > F.col("expires"))
     return late.select("record_id", "auction", "bidder", F.col("date_time").alias("bid_time"),
                        "expires", seconds_between("date_time", "expires").alias("late_seconds"))
 
@@ -143,12 +149,14 @@ def top_auctions(topic: DataFrame, k: int = 20) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "auction", "bids")
 
 
-def distinct_bidders(topic: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_bidders(topic: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Bids and estimated bidders per auction; a sketch stays small while it has seen few bidders."""
     bids = bid_view(topic, fields=["auction", "bidder"]).where(F.col("auction").isNotNull())
     return bids.groupBy("auction").agg(
         F.count(F.lit(1)).alias("bids"),
-        F.approx_count_distinct("bidder", rsd).alias("bidders_approx"),
-    )
+        F.hll_sketch_agg("bidder", lg_size).alias("_sketch"),
+    ).select("auction", "bids",
+             F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0)).cast("bigint").alias("bidders_approx"))
 
 
 def auction_bid_counts(topic: DataFrame) -> DataFrame:

@@ -58,31 +58,6 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     )
 
 
-def with_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                     value: str, out: str, bucket: str = "hour") -> DataFrame:
-    """Add ``out``: the largest non-null ``value`` over the key's rows up to this one.
-
-    With ``value`` set only on rows that open a group (for example a session
-    start time, which grows with time), this labels every row with its group.
-    """
-    keys, order = list(keys), list(order)
-    staged = _with_bucket(df, order[0], bucket)
-    inner = (Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    staged = staged.withColumn("_run", F.max(value).over(inner))
-
-    per_bucket = staged.groupBy(*keys, _BUCKET).agg(F.max(value).alias("_bucket_max"))
-    before = (Window.partitionBy(*keys).orderBy(_BUCKET)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carry = per_bucket.select(*keys, _BUCKET, F.max("_bucket_max").over(before).alias("_carry"))
-
-    joined = staged.join(carry, on=[*keys, _BUCKET], how="left")
-    return joined.select(
-        *[F.col(c) for c in df.columns],
-        F.greatest(F.col("_run"), F.col("_carry")).alias(out),
-    )
-
-
 def gap_starts(prev_time: Column, time: Column, gap_seconds: float) -> Column:
     """True when a row opens a new group: no predecessor, or a gap of at least ``gap_seconds``."""
     gap = (F.unix_micros(time) - F.unix_micros(prev_time)) / F.lit(1_000_000.0)

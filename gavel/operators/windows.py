@@ -8,11 +8,12 @@ updatable, so late bids are still counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.money import TOTAL_TYPE
-from gavel.operators.sequence import gap_starts, with_previous, with_running_max
+from gavel.functions.timefns import floor_to
+from gavel.operators.sequence import gap_starts
 
 
 def per_minute(bids: DataFrame) -> DataFrame:
@@ -35,32 +36,26 @@ def sliding_volume(bids: DataFrame, length: str = "10 minutes", step: str = "1 m
              F.max("price").alias("max_price"))
 
 
-def sessions(bids: DataFrame, gap_minutes: int = 10, bucket: str = "hour") -> DataFrame:
-    """Activity sessions per bidder that end after ``gap_minutes`` without a bid.
+def sessions(bids: DataFrame, gap_minutes: int = 10) -> DataFrame:
+    """Activity sessions per bidder that end after ``gap_minutes`` (1 or more) without a bid.
 
-    Each bid learns its predecessor's time; a bid opens a session when there is
-    none or the gap is at least the limit.  Every bid then takes the latest
-    session start at or before it.  Both steps split a bidder's history into
-    time buckets (see :mod:`gavel.operators.sequence`), so a bidder with a huge
-    number of bids is spread over many tasks, and the final ``groupBy`` is
-    combined on the map side.  The bids with their predecessor are
-    checkpointed between the two steps, so the second does not recompute the
-    first.  Needs a checkpoint directory (see :mod:`gavel.workspace`).
+    Bids of one minute always share a session, so bids are first reduced to one
+    row per bidder, minute and auction.  The ordered steps then see at most one
+    row per minute of a bidder, however many bids that bidder has placed.
     """
-    timed = bids.where(F.col("bidder").isNotNull() & F.col("date_time").isNotNull()) \
-        .select("bidder", "auction", "date_time", "record_id")
-    order = ["date_time", "record_id"]
-    steps = with_previous(timed, ["bidder"], order, ["date_time"], bucket=bucket)
-    # The next step reads its input twice; keep this one in the checkpoint folder.
-    steps = steps.checkpoint(eager=True)
-    opened = steps.withColumn(
-        "_start", F.when(gap_starts(F.col("prev_date_time"), F.col("date_time"),
-                                    gap_minutes * 60.0), F.col("date_time")))
-    labelled = with_running_max(opened, ["bidder"], order, "_start", "session_start",
-                                bucket=bucket)
-    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    return labelled.groupBy("bidder", "session_start").agg(
-        (F.max("date_time") + gap).alias("session_end"),
-        F.count(F.lit(1)).alias("bids"),
+    if gap_minutes < 1:
+        raise ValueError("gap_minutes must be at least 1")
+    timed = bids.where(F.col("bidder").isNotNull() & F.col("date_time").isNotNull())
+    per = timed.groupBy("bidder", floor_to("date_time", "minute").alias("minute"), "auction").agg(
+        F.min("date_time").alias("first"), F.max("date_time").alias("last"), F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy("bidder").orderBy("minute")
+    minutes = per.groupBy("bidder", "minute").agg(F.min("first").alias("first"), F.max("last").alias("last")) \
+        .withColumn("before", F.lag("last").over(in_order)) \
+        .withColumn("opened", F.when(gap_starts(F.col("before"), F.col("first"), gap_minutes * 60.0),
+                                     F.col("first"))) \
+        .select("bidder", "minute", F.max("opened").over(in_order).alias("session_start"))
+    return per.join(minutes, on=["bidder", "minute"]).groupBy("bidder", "session_start").agg(
+        (F.max("last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
+        F.sum("n").alias("bids"),
         F.count_distinct("auction").alias("auctions"),
     )

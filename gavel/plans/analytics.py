@@ -449,13 +449,10 @@ FROM w GROUP BY 1, 2
 
 def bidder_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each bidder's bids grouped into sessions ending after ten quiet minutes."""
-    from gavel import workspace
     from gavel.operators.windows import sessions
 
-    workspace.checkpoint_root(spark)
     topic = read_topic(spark, tables_dir)
-    bids = b.bid_view(topic, keep=["record_id"], fields=["auction", "bidder", "date_time"])
-    return sessions(bids)
+    return sessions(b.bid_view(topic, fields=["auction", "bidder", "date_time"]))
 
 
 BIDDER_SESSIONS_SQL = f"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gavel import workspace
 from gavel.operators.graph import bid_edges, connected_components, page_rank
+from gavel.operators.skew import join_split
 from gavel.sources.tables import read_topic
 
 
@@ -30,7 +31,7 @@ def trading_components(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(labels, on="node", how="left_anti").select("node", F.col("node").alias("component"))
     members = labels.unionByName(loners.distinct())
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return members.join(sizes, on="component").select(
+    return join_split(members, sizes, "component").select(
         F.col("node").alias("person"), "component", "size")
 
 
