@@ -109,6 +109,11 @@ LANDED_COLUMNS = ["record_id", "topic_partition", "log_time", "event_type", "per
 QUARANTINE_COLUMNS = ["record_id", "topic_partition", "log_time", "payload", "reason"]
 
 
+def decoded_topic(messages: DataFrame) -> DataFrame:
+    """The well-formed messages as topic records; copies are not removed here."""
+    return classify_messages(messages).where(F.col("outcome").isin(*WELL_FORMED)).select(*LANDED_COLUMNS)
+
+
 def fail_on_malformed(classified: DataFrame) -> DataFrame:
     """Decoded rows, raising an error on the first malformed message instead."""
     malformed = F.col("outcome").isin(*MALFORMED)

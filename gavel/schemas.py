@@ -73,6 +73,15 @@ SUGGESTION = T.StructType([
     T.StructField("processing_time", T.TimestampType()),
 ])
 
+# Output of the price conversion.
+CONVERSION = T.StructType([
+    T.StructField("auction", T.LongType()),
+    T.StructField("bidder", T.LongType()),
+    T.StructField("price", T.DecimalType(23, 3)),
+    T.StructField("dateTime", T.TimestampType()),
+    T.StructField("extra", T.StringType()),
+])
+
 # The keyed result table: id is the key, only ingest_time may be null.
 STORE = T.StructType([
     T.StructField("id", T.LongType()),

@@ -1,15 +1,13 @@
-"""The keyed result table kept as immutable Parquet versions.
-
-Parquet has no in-place update, so every applied micro-batch writes a new
-version of the table next to the old ones and then drops a commit marker named
-after the batch id.  Readers take the newest committed version.  A batch that
-was already committed is skipped, so replaying it (after a restart, say)
-leaves the table unchanged; a batch that failed half-way left no marker and is
-simply written again.  The version being written is never the one being read.
-
-Each version is a full rewrite, which suits tables that are small next to the
-stream that feeds them; with a database target use :mod:`gavel.sinks.jdbc`,
-which stages the batch and lets the database merge it.
+"""The keyed result table, kept as a log of its rows and merged when it is read.
+
+A batch only adds its own valid rows, in a folder named after the batch, so its
+cost does not depend on the size of the table.  Reading takes each id's last
+write and the time it was first stored, in one aggregation.  A batch that was
+already stored is skipped, so replaying it (after a restart, say) leaves the
+table unchanged; one that failed half-way is written again.
+
+The merge is also available as SQL text, so that named views over the table
+always answer from the rows stored by then.
 """
 
 from __future__ import annotations
@@ -18,62 +16,67 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel import schemas
-from gavel.operators.store import STORE_COLUMNS, apply_writes, split_writes
+from gavel.operators.store import STORE_COLUMNS, WRITE_ORDER, split_writes
+
+FIRST_ROWS = -1  # batch of the rows that the table started with
+
+# Rows without a write time were there from the start: any write replaces their
+# values (nulls are the smallest), and none replaces their ingest time.
+_MERGE = """
+SELECT id, {values}, first.ingest_time AS ingest_time FROM (
+    SELECT id, max(struct({order}, {columns})) AS last, min(struct(write_time, ingest_time)) AS first
+    FROM parquet.`{rows}` GROUP BY id)
+"""
 
 
-class VersionedKeyedTable:
+class KeyedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _fs(self, path: str):
+    def _stored(self, batch: int) -> bool:
         jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        return jpath, jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        done = jvm.org.apache.hadoop.fs.Path(f"{self.root}/rows/batch={batch}/_SUCCESS")
+        return done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
 
-    def committed(self) -> list[int]:
-        jpath, fs = self._fs(f"{self.root}/_commits")
-        if not fs.exists(jpath):
-            return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(jpath))
+    def _add(self, rows: DataFrame, batch: int) -> None:
+        rows.select(*STORE_COLUMNS, *WRITE_ORDER).write.mode("overwrite").parquet(f"{self.root}/rows/batch={batch}")
 
-    def _mark(self, batch_id: int) -> None:
-        jpath, fs = self._fs(f"{self.root}/_commits/{batch_id}")
-        fs.create(jpath, True).close()
+    def initialise(self, table: DataFrame | None = None) -> None:
+        """Create the table with the rows of ``table``, or empty; an existing table stays as it is."""
+        if self._stored(FIRST_ROWS):
+            return
+        if table is None:
+            table = self.spark.createDataFrame([], schemas.STORE)
+        unwritten = [F.lit(None).cast(schemas.WRITES[c].dataType).alias(c) for c in WRITE_ORDER]
+        self._add(table.select("*", *unwritten), FIRST_ROWS)
 
-    def initialise(self, table: DataFrame) -> None:
-        """Store the table as it is before the first batch (only once)."""
-        jpath, fs = self._fs(f"{self.root}/base/_SUCCESS")
-        if not fs.exists(jpath):
-            table.select(*STORE_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/base")
+    def current_sql(self) -> str:
+        """SQL for the table as it stands whenever the query runs."""
+        columns = schemas.STORE_VALUE_COLUMNS
+        return _MERGE.format(values=", ".join(f"last.{c} AS {c}" for c in columns), columns=", ".join(columns),
+                             order=", ".join(WRITE_ORDER), rows=f"{self.root}/rows")
 
     def current(self) -> DataFrame:
-        done = self.committed()
-        path = f"{self.root}/version={done[-1]}" if done else f"{self.root}/base"
-        return self.spark.read.schema(schemas.STORE).parquet(path).select(*STORE_COLUMNS)
+        return self.spark.sql(self.current_sql())
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/quarantine")
 
-    def apply_matches(self, rows: DataFrame, batch_id: int,
-                      clock: Column | None = None) -> None:
-        """Upsert one micro-batch of match rows: validate, one row per id, merge."""
-        if batch_id in self.committed():
+    def apply_writes(self, writes: DataFrame, batch: int) -> None:
+        """Store the valid writes of one batch and set the others aside with a reason."""
+        if self._stored(batch):
             return
+        valid, invalid = split_writes(writes)
+        invalid.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch}")
+        self._add(valid.withColumn("ingest_time", F.col("write_time")), batch)
+
+    def apply_matches(self, rows: DataFrame, batch: int, clock: Column | None = None) -> None:
+        """Upsert one micro-batch of match rows.
+
+        They have no order among themselves: of an id's rows the largest one stays.
+        """
         stamp = clock if clock is not None else F.current_timestamp()
-        as_writes = rows.select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            F.lit(0).alias("write_seq"),
-            *[F.col(c) for c in schemas.STORE_REQUIRED_COLUMNS],
-            stamp.alias("write_time"),
-        )
-        valid, invalid = split_writes(as_writes)
-        invalid.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch_id={batch_id}")
-        # Rows of one batch have no order: keep one per id, chosen deterministically.
-        one = valid.groupBy("id").agg(F.max(F.struct(
-            "processing_time", "name", "city", "state", "auction_date_time",
-            "batch_id", "write_seq", "write_time")).alias("r"))
-        one = one.select("id", "r.*")
-        merged = apply_writes(self.current(), one)
-        merged.write.mode("overwrite").parquet(f"{self.root}/version={batch_id}")
-        self._mark(batch_id)
+        self.apply_writes(rows.select(
+            F.lit(batch).cast("bigint").alias("batch_id"), F.lit(0).alias("write_seq"),
+            *schemas.STORE_REQUIRED_COLUMNS, stamp.alias("write_time")), batch)

@@ -1,25 +1,31 @@
 """Write the keyed result table laid out for lookups by state and by time.
 
-The table is written partitioned by state, so reading one state lists one
-folder.  Inside a state, files are range-partitioned and sorted on
-processing_time, then auction_date_time, so Parquet min/max statistics let a
-time-range filter skip whole files and row groups.  Range partitioning on
-(state, processing_time) rather than hashing on state keeps one large state
-from landing in a single task: its rows are spread over as many files as its
-share of the data calls for.
+The table is partitioned by state, so reading one state lists one folder.
+Inside a state, files are cut and sorted by processing_time, so Parquet's
+min/max statistics let a time range skip whole files and row groups.  Most
+results are produced soon after their auction was listed; the few late ones
+have files of their own, so a range of auction_date_time skips files as well.
+Cutting by range rather than hashing on state spreads one large state over as
+many files as its share of the data calls for.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gavel import schemas
 
 
+LATE = "INTERVAL 10 MINUTES"
+
+
 def write_by_state(store: DataFrame, path: str, partitions: int | None = None) -> None:
-    ranged = (store.repartitionByRange(partitions, "state", "processing_time")
-              if partitions else store.repartitionByRange("state", "processing_time"))
-    laid = ranged.sortWithinPartitions("state", "processing_time", "auction_date_time")
+    late = F.coalesce(F.col("processing_time") - F.col("auction_date_time") > F.expr(LATE), F.lit(True))
+    cut = ["state", "_late", "processing_time"]
+    marked = store.withColumn("_late", late)
+    ranged = marked.repartitionByRange(partitions, *cut) if partitions else marked.repartitionByRange(*cut)
+    laid = ranged.sortWithinPartitions("state", "_late", "processing_time", "auction_date_time").drop("_late")
     laid.write.mode("overwrite").partitionBy("state").parquet(path)
 
 

@@ -9,12 +9,8 @@ job given the folder of an earlier run resumes from its saved progress.
 
 from __future__ import annotations
 
-import time
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gavel import schemas, workspace
 from gavel.functions.timefns import seconds_between
@@ -37,29 +33,16 @@ from gavel.operators.matching import (
 from gavel.operators.store import distinct_writes
 from gavel.operators.windows import sliding_volume
 from gavel.plans.topic import converted_bids
-from gavel.sinks.keyed_table import VersionedKeyedTable
+from gavel.sinks.keyed_table import KeyedTable
 from gavel.sources.tables import distinct_records, read_store
 from gavel.streaming import runs
-from gavel.streaming.sources import stream_messages, stream_topic, stream_writes
-
-CONVERSION_SCHEMA = T.StructType([
-    T.StructField("auction", T.LongType()),
-    T.StructField("bidder", T.LongType()),
-    T.StructField("price", T.DecimalType(23, 3)),
-    T.StructField("dateTime", T.TimestampType()),
-    T.StructField("extra", T.StringType()),
-])
+from gavel.streaming.sources import stream_folder, stream_messages, stream_topic, stream_writes
 
 
 def _folder(spark: SparkSession, job: str, folder: str | None) -> str:
     return folder or workspace.run_dir(spark, job)
 
 
-def _print_rows(rows: Iterator[Row]) -> None:
-    for row in rows:
-        print(*row, sep=", ")
-
-
 def stream_currency_conversion(spark: SparkSession, tables_dir: str, folder: str | None = None,
                                print_rows: bool = True, max_files_per_trigger: int | None = None
                                ) -> DataFrame:
@@ -75,11 +58,11 @@ def stream_currency_conversion(spark: SparkSession, tables_dir: str, folder: str
         batch.persist()  # stored and printed from one run of the plan
         runs.write_batch(batch, f"{out}/rows", batch_id)
         if print_rows:
-            batch.foreachPartition(_print_rows)
+            batch.foreachPartition(runs.print_rows)
         batch.unpersist()
 
     runs.run_available(rows.writeStream.foreachBatch(emit), f"{out}/checkpoint")
-    return runs.read_batches(spark, f"{out}/rows", CONVERSION_SCHEMA).drop("batch_id")
+    return runs.read_batches(spark, f"{out}/rows", schemas.CONVERSION).drop("batch_id")
 
 
 def stream_local_item_suggestion(spark: SparkSession, tables_dir: str, folder: str | None = None,
@@ -131,13 +114,17 @@ def suggestion_store_sync(spark: SparkSession, tables_dir: str, folder: str | No
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """The live job: match auctions to local sellers and upsert them into the keyed table."""
     out = _folder(spark, "suggestion_store_sync", folder)
-    table = VersionedKeyedTable(spark, f"{out}/table")
+    table = KeyedTable(spark, f"{out}/table")
     table.initialise(read_store(spark, tables_dir))
     topic = stream_topic(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
     matches = local_item_suggestions(topic)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.apply_matches(batch, batch_id)
+        batch.persist()  # valid and invalid rows are stored from one run of the plan
+        try:
+            table.apply_matches(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     runs.run_available(matches.writeStream.foreachBatch(upsert), f"{out}/checkpoint")
     return table.current()
@@ -247,30 +234,25 @@ def bids_per_minute(spark: SparkSession, tables_dir: str, folder: str | None = N
     )
 
 
-def throughput_benchmark(spark: SparkSession, tables_dir: str, folder: str | None = None
-                         ) -> DataFrame:
-    """Events per second and join state of the match and the conversion into a discard sink."""
+def throughput_benchmark(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                         batches: int = 6) -> DataFrame:
+    """Speed and join state of the match and the conversion, their rows discarded.
+
+    The topic is replayed in up to ``batches`` parts.  Each gives a row, so that the
+    growth of the state can be seen; events and events_per_second are the whole job's.
+    """
     out = _folder(spark, "throughput_benchmark", folder)
+    spark.read.schema(schemas.TOPIC).parquet(f"{tables_dir.rstrip('/')}/auction_events.parquet") \
+        .repartitionByRange(batches, "log_time").write.parquet(f"{out}/topic")
+    events = spark.read.parquet(f"{out}/topic").select("record_id").distinct().count()
     results = []
-    jobs = {
-        "currency_conversion": converted_bids,
-        "local_item_suggestion": local_item_suggestions,
-    }
-    events = spark.read.schema(schemas.TOPIC).parquet(
-        f"{tables_dir.rstrip('/')}/auction_events.parquet").select("record_id").distinct().count()
-    for name, build in jobs.items():
-        topic = stream_topic(spark, tables_dir)
-        writer = build(topic).writeStream.format("noop")
-        started = time.perf_counter()
-        query = runs.run_available(writer, f"{out}/{name}")
-        seconds = time.perf_counter() - started
-        # Batches are numbered from 0; the list of recent ones forgets the first.
-        last = query.lastProgress or {"batchId": -1, "stateOperators": []}
-        state_rows = sum(op["numRowsTotal"] for op in last["stateOperators"])
-        state_bytes = sum(op["memoryUsedBytes"] for op in last["stateOperators"])
-        results.append((name, events, last["batchId"] + 1, round(seconds, 3),
-                        float(events) / seconds if seconds > 0 else None,
-                        int(state_rows), int(state_bytes)))
-    schema = ("job string, events bigint, batches int, seconds double, events_per_second double, "
-              "state_rows bigint, state_bytes bigint")
-    return spark.createDataFrame(results, schema)
+    for name, build in (("currency_conversion", converted_bids), ("local_item_suggestion", local_item_suggestions)):
+        topic = stream_folder(spark, f"{out}/topic", schemas.TOPIC, max_files_per_trigger=1)
+        query = runs.run_available(build(topic).writeStream.format("noop"), f"{out}/{name}")
+        steps = [(p["batchId"], p["batchDuration"] / 1000.0, p["stateOperators"]) for p in query.recentProgress]
+        total = sum(seconds for _, seconds, _ in steps)
+        results += [(name, batch, seconds, sum(s["numRowsTotal"] for s in states),
+                     sum(s["memoryUsedBytes"] for s in states), events, events / total)
+                    for batch, seconds, states in steps]
+    return spark.createDataFrame(results, "job string, batch bigint, seconds double, state_rows bigint, "
+                                          "state_bytes bigint, events bigint, events_per_second double")

@@ -8,21 +8,35 @@ that is stopped and started again resumes where it left off.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a query; without a ``trigger`` it stops once it has used up what is there."""
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+
+
+def finish(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return query
 
 
+def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    return finish(start(writer, checkpoint))
+
+
+def print_rows(rows: Iterator[Row]) -> None:
+    """Prints the rows of one partition where it is processed."""
+    for row in rows:
+        print(*row, sep=", ")
+
+
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 

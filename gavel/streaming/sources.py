@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gavel import schemas
-from gavel.operators.decode import classify_messages
 from gavel.sources.tables import table_path
 
 
@@ -58,13 +57,13 @@ def stream_writes(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return stream_table(spark, tables_dir, "result_writes", schemas.WRITES, **kw)
 
 
-def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
-                     starting_offsets: str = "earliest", group_prefix: str | None = None,
-                     min_partitions: int | None = None) -> DataFrame:
-    """Read the live topic from Kafka as raw messages, then classify and decode them.
+def read_kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str,
+                        starting_offsets: str = "earliest", group_prefix: str | None = None,
+                        min_partitions: int | None = None) -> DataFrame:
+    """Read the live topic from Kafka as raw messages, the input of :mod:`gavel.streaming.live`.
 
-    Needs the Spark Kafka connector on the classpath.  The result has the
-    columns of :func:`gavel.operators.decode.classify_messages`.
+    Needs the Spark Kafka connector on the classpath.  For typed events, pass the
+    result to :func:`gavel.operators.decode.decoded_topic`.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -76,11 +75,10 @@ def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
         reader = reader.option("minPartitions", min_partitions)
     raw = reader.load()
     # Kafka offsets are unique per partition; together they identify a record.
-    messages = raw.select(
+    return raw.select(
         (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("record_id"),
         F.col("partition").alias("topic_partition"),
         F.col("timestamp").alias("log_time"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
     )
-    return classify_messages(messages)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from gavel.operators import store as st
 from gavel.plans import store
+from gavel.sinks.layout import read_by_state, write_by_state
 from gavel.sources.tables import read_store, read_writes
 from tests.helpers import assert_same_rows, duckdb_rows
 
@@ -73,3 +76,15 @@ def test_layout_reads_back_with_pruning(spark, sf_mid):
     expected = original.where((F.col("state") == "ca")
                               & (F.col("processing_time") > F.lit("2026-03-02 02:00:00")))
     assert sorted(one.collect()) == sorted(expected.select(*st.STORE_COLUMNS).collect())
+
+
+@pytest.mark.parametrize("time", ["processing_time", "auction_date_time"])
+def test_layout_keeps_time_ranges_in_few_files(spark, data_root, scratch, time):
+    table = read_store(spark, os.path.join(data_root, "sf0.1"))
+    write_by_state(table, scratch, partitions=30)
+    hour = F.col(time).between("2026-03-02 03:00:00", "2026-03-02 03:59:59")
+    spans = read_by_state(spark, scratch).groupBy(F.input_file_name()).agg(
+        F.min(time).alias("low"), F.max(time).alias("high"))
+    touched = spans.where("low <= '2026-03-02 03:59:59' AND high >= '2026-03-02 03:00:00'").count()
+    assert read_by_state(spark, scratch).where(hour).count() == table.where(hour).count()
+    assert touched <= spans.count() * 0.45  # a sixth of the time, edge files and late rows

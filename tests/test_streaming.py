@@ -162,3 +162,11 @@ def test_bids_per_minute_stream_equals_batch(spark, odd_dir, split_topic, scratc
     _feed(staging, files[::-1], tables, "auction_events")
     got = jobs.bids_per_minute(spark, tables, folder=f"{scratch}/bpm", max_files_per_trigger=1)
     assert _rows(got) == _rows(analytics.bids_per_minute(spark, odd_dir))
+
+
+def test_benchmark_shows_state_growth_per_batch(spark, sf_small, scratch):
+    rows = jobs.throughput_benchmark(spark, sf_small, folder=scratch, batches=3).collect()
+    sizes = [r["state_rows"] for r in sorted(rows, key=lambda r: r["batch"]) if r["job"] == "local_item_suggestion"]
+    assert len(sizes) == 3 and sizes == sorted(sizes) and sizes[0] < sizes[-1]
+    events = read_topic(spark, sf_small).select("record_id").distinct().count()
+    assert all(r["events"] == events and r["seconds"] > 0 and r["events_per_second"] > 0 for r in rows)
