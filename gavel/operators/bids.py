@@ -37,6 +37,11 @@ def _bid_auctions(topic: DataFrame) -> DataFrame:
     return bid_view(topic, fields=["auction"], dedup=False)
 
 
+def split_by_auction(topic: DataFrame, bids: DataFrame, auctions: DataFrame, how: str = "inner") -> DataFrame:
+    """Single bids joined to a table with one row per auction; the busiest auctions are split."""
+    return join_split(bids, auctions, "auction", how=how, counted=_bid_auctions(topic))
+
+
 def per_auction(bids: DataFrame) -> DataFrame:
     return bids.groupBy("auction").agg(
         F.count(F.lit(1)).alias("bids"),
@@ -74,25 +79,30 @@ def category_prices(topic: DataFrame) -> DataFrame:
 def category_quantiles(topic: DataFrame, accuracy: int = 10_000) -> DataFrame:
     bids = priced_bids(topic).where(F.col("price").isNotNull())
     ref = auction_reference(topic).select(F.col("id").alias("auction"), "category")
-    joined = join_split(bids.select("auction", "price"), ref, "auction", how="left", counted=_bid_auctions(topic))
+    joined = split_by_auction(topic, bids.select("auction", "price"), ref, how="left")
     q = F.percentile_approx(F.col("price").cast("double"), [0.25, 0.5, 0.75, 0.99], accuracy)
     return joined.groupBy("category").agg(q.alias("q")).select(
         "category", *[F.col("q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p99"])])
 
 
+def counting_bids(topic: DataFrame, keep=(), auction_fields=()) -> DataFrame:
+    """Bids placed at or before their auction's expiry, with the auction's ``auction_fields``."""
+    bids = bid_view(topic, keep=keep, fields=["auction", "bidder", "price", "date_time"]).where(
+        F.col("auction").isNotNull() & F.col("price").isNotNull()
+        & F.col("date_time").isNotNull())
+    carried = [f for f in auction_fields if f != "expires"]
+    ref = auction_reference(topic, require_expires=True).select(
+        F.col("id").alias("auction"), "expires", *carried)
+    return split_by_auction(topic, bids, ref).where(F.col("date_time") <= F.col("expires"))
+
+
 def winners(topic: DataFrame, auction_fields=()) -> DataFrame:
     """Highest-priced bid at or before expiry; ties to the earliest, then smallest bidder.
 
     ``auction_fields`` (of seller, category, expires) are carried from the
     auction record used for the expiry check.
     """
-    bids = bid_view(topic, fields=["auction", "bidder", "price", "date_time"]).where(
-        F.col("auction").isNotNull() & F.col("price").isNotNull()
-        & F.col("date_time").isNotNull())
-    carried = [f for f in auction_fields if f != "expires"]
-    ref = auction_reference(topic, require_expires=True).select(
-        F.col("id").alias("auction"), "expires", *carried)
-    counting = join_split(bids, ref, "auction", counted=_bid_auctions(topic)).where(F.col("date_time") <= F.col("expires"))
+    counting = counting_bids(topic, auction_fields=auction_fields)
     best = F.max(F.struct(
         F.col("price").alias("p"),
         (-F.unix_micros("date_time")).alias("t"),
@@ -136,7 +146,7 @@ def late_bids(topic: DataFrame) -> DataFrame:
         F.col("auction").isNotNull() & F.col("date_time").isNotNull())
     ref = auction_reference(topic, require_expires=True).select(
         F.col("id").alias("auction"), "expires")
-    late = join_split(bids, ref, "auction", counted=_bid_auctions(topic)).where(F.col("date_time") > F.col("expires"))
+    late = split_by_auction(topic, bids, ref).where(F.col("date_time") > F.col("expires"))
     return late.select("record_id", "auction", "bidder", F.col("date_time").alias("bid_time"),
                        "expires", seconds_between("date_time", "expires").alias("late_seconds"))
 

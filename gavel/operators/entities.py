@@ -57,18 +57,18 @@ def latest_auctions(topic: DataFrame) -> DataFrame:
                      AUCTION_FIELDS, count_as="versions")
 
 
-def auction_reference(topic: DataFrame, require_expires: bool = False) -> DataFrame:
-    """Per auction id the record with the latest date_time, then larger record_id.
+def auction_reference(topic: DataFrame, require_expires: bool = False,
+                      values: Sequence[str] = ("seller", "category", "expires")) -> DataFrame:
+    """Per auction id the ``values`` of the record with the latest date_time, then larger record_id.
 
-    Gives id, seller, category and expires; used to attach auctions to bids.
+    Used to attach auctions to bids.
     """
     rows = auction_view(topic, keep=["record_id"],
-                        fields=["id", "seller", "category", "date_time", "expires"])
+                        fields=list(dict.fromkeys(["id", "date_time", "expires", *values])))
     rows = rows.where(F.col("id").isNotNull())
     if require_expires:
         rows = rows.where(F.col("expires").isNotNull())
-    return latest_by(rows, "id", newest_first("date_time", "record_id"),
-                     ["seller", "category", "expires"])
+    return latest_by(rows, "id", newest_first("date_time", "record_id"), list(values))
 
 
 def person_versions(topic: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gavel.operators.entities import latest_auctions
 from gavel.operators.events import bid_view
+from gavel.operators.skew import join_split
 
 
 def bid_edges(topic: DataFrame) -> DataFrame:
@@ -50,6 +51,9 @@ class _Rounds:
             kept = df.checkpoint(eager=True)
             self.release()
             return kept
+        return self.hold(df)
+
+    def hold(self, df: DataFrame) -> DataFrame:
         kept = df.persist()
         self.held.append(kept)
         return kept
@@ -84,8 +88,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         stepped = labels.join(best, on="node", how="left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
             F.col("label").alias("old"))
-        parent = stepped.select(F.col("node").alias("p"), F.col("label").alias("pl"))
-        jumped = stepped.join(parent, stepped.label == parent.p, "left").select(
+        # Soon most nodes of a large component share one label.
+        stepped = kept.hold(stepped)
+        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("pl"))
+        jumped = join_split(stepped, parent, "label", "left").select(
             "node", F.least("label", F.coalesce("pl", "label")).alias("label"), "old")
         jumped = kept.keep(jumped, round_no)
         # A full count also fills the cache of every partition of this round.

@@ -7,8 +7,8 @@ For every (bidder, seller) pair the job computes:
 * coverage: share of the seller's bid-on auctions that this bidder bid on;
 * loss share: share of those auctions that the bidder did not win;
 * reciprocal: whether the seller also bids on the bidder's auctions (a tie);
-* raise share: share of the bidder's bids on the seller that another bidder
-  outbid later on the same auction, i.e. bids that pushed the price up.
+* raise share: share of the bidder's bids on the seller that led an auction until
+  another bidder bid more, i.e. bids that pushed the price up.
 
 The score is a weighted mean of these in [0, 1], scaled by how much evidence
 the pair has (``auctions / (auctions + 2)``), so a pattern repeated over many
@@ -26,24 +26,22 @@ from pyspark.sql import functions as F
 from gavel.operators.bids import winners
 from gavel.operators.entities import latest_auctions
 from gavel.operators.events import bid_view
+from gavel.operators.settlement import lead_changes
 
 WEIGHTS = {"concentration": 0.3, "coverage": 0.2, "loss_share": 0.2, "raise_share": 0.2,
            "reciprocal": 0.1}
 
 
 def shill_scores(topic: DataFrame) -> DataFrame:
-    bids = bid_view(topic, fields=["auction", "bidder", "price", "date_time"]).where(
+    bids = bid_view(topic, fields=["auction", "bidder"]).where(
         F.col("auction").isNotNull() & F.col("bidder").isNotNull())
     sellers = latest_auctions(topic).where(F.col("seller").isNotNull()) \
         .select(F.col("id").alias("auction"), "seller")
 
-    # Per (auction, bidder): bids, and that bidder's top price on the auction.
-    per_ab = bids.groupBy("auction", "bidder").agg(
-        F.count(F.lit(1)).alias("n"), F.max("price").alias("top_price"))
-    # Per auction: the highest price, to tell bids that were outbid later.
-    top = bids.groupBy("auction").agg(F.max("price").alias("auction_top"))
-    raised = per_ab.join(top, on="auction").withColumn(
-        "outbid", F.col("top_price") < F.col("auction_top"))
+    per_ab = bids.groupBy("auction", "bidder").agg(F.count(F.lit(1)).alias("n"))
+    lost = lead_changes(topic).groupBy("auction", F.col("outbid_bidder").alias("bidder")).agg(
+        F.count(F.lit(1)).alias("outbid"))
+    raised = per_ab.join(lost, on=["auction", "bidder"], how="left")
 
     pairs = raised.join(sellers, on="auction")
     win = winners(topic).select("auction", F.col("bidder").alias("winner"))
@@ -52,7 +50,7 @@ def shill_scores(topic: DataFrame) -> DataFrame:
         F.sum("n").alias("bids"),
         F.count(F.lit(1)).alias("auctions"),
         F.count_if(F.col("winner").eqNullSafe(F.col("bidder"))).alias("won"),
-        F.sum(F.when(F.col("outbid"), F.col("n")).otherwise(0)).alias("outbid_bids"),
+        F.coalesce(F.sum("outbid"), F.lit(0)).alias("outbid_bids"),
     )
     bidder_total = per_ab.groupBy("bidder").agg(F.sum("n").alias("bidder_bids"))
     seller_auctions = pairs.groupBy("seller").agg(

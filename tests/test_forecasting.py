@@ -48,6 +48,17 @@ def test_shill_bidder_scores_highest(spark):
     assert got[9]["score"] == max(r["score"] for r in got.values())
 
 
+def test_only_a_later_higher_bid_of_another_bidder_outbids(spark):
+    from gavel.operators.shill import shill_scores
+
+    bids = [(10, 7, 500), (10, 9, 100),              # 9 comes after the higher bid
+            (11, 9, 100), (11, 9, 150),              # 9 raises its own bid
+            (12, 9, 100), (12, 7, 150)]              # 9 is outbid
+    topic = _topic(spark, [1, 7, 9], [(10, 1), (11, 1), (12, 1)], bids)
+    got = {r["bidder"]: r["raise_share"] for r in shill_scores(topic).collect()}
+    assert got == {7: 0.0, 9: 0.25}
+
+
 def test_shill_job_runs_over_topic(spark, odd_dir):
     rows = forecasting.shill_bidding_detection(spark, odd_dir).collect()
     assert rows and all(0.0 <= r["score"] <= 1.0 for r in rows)
