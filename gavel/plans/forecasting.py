@@ -1,4 +1,4 @@
-"""Jobs that score or forecast: shill bidding and sink latency."""
+"""Jobs that score or forecast: shill bidding, next bids and sink latency."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gavel import workspace
 from gavel.operators import metrics as m
 from gavel.operators.forecast import forecast, write_minutes
+from gavel.operators.recommend import recommend_auctions
 from gavel.operators.shill import shill_scores
 from gavel.sources.tables import read_metrics, read_topic, read_writes
 
@@ -18,6 +19,11 @@ def shill_bidding_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shill_scores(read_topic(spark, tables_dir))
 
 
+def bidder_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The open auctions that each bidder is most likely to bid on next."""
+    return recommend_auctions(read_topic(spark, tables_dir))
+
+
 def latency_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per minute: forecast store delay and writes, the sink's recent rate and a warning."""
     minutes = write_minutes(read_writes(spark, tables_dir))
