@@ -26,9 +26,11 @@ _TS_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?|T\d{2}:\d{2}:\d{2}(\.
 
 
 def _raw_struct(entity: T.StructType, spellings: dict[str, str]) -> T.StructType:
+    """The struct as parsed: timestamps are text still, texts keep their JSON type."""
+    raw_types = {T.TimestampType: T.StringType(), T.StringType: T.VariantType()}
     fields = []
     for f in entity.fields:
-        dtype = T.StringType() if isinstance(f.dataType, T.TimestampType) else f.dataType
+        dtype = raw_types.get(type(f.dataType), f.dataType)
         fields.append(T.StructField(f.name, dtype))
         if f.name in spellings:
             fields.append(T.StructField(spellings[f.name], dtype))
@@ -36,21 +38,19 @@ def _raw_struct(entity: T.StructType, spellings: dict[str, str]) -> T.StructType
 
 
 _SECOND_SPELLING = {"date_time": "dateTime", "initial_bid": "initialBid"}
+_ENTITIES = (("person", schemas.PERSON), ("auction", schemas.AUCTION), ("bid", schemas.BID))
 
 RAW_PAYLOAD = T.StructType([
     T.StructField("event_type", T.IntegerType()),
     T.StructField("person", _raw_struct(schemas.PERSON, _SECOND_SPELLING)),
     T.StructField("auction", _raw_struct(schemas.AUCTION, _SECOND_SPELLING)),
     T.StructField("bid", _raw_struct(schemas.BID, _SECOND_SPELLING)),
-    T.StructField(CORRUPT, T.StringType()),
 ])
 
-# Every top-level field as text: parsing succeeds exactly when the syntax is valid.
-LOOSE_PAYLOAD = T.StructType([
-    T.StructField("event_type", T.StringType()),
-    T.StructField("person", T.StringType()),
-    T.StructField("auction", T.StringType()),
-    T.StructField("bid", T.StringType()),
+# The parser stops after the first value and ignores the rest.  Inside a list, anything
+# that follows the object breaks the syntax or makes the list longer.
+_LISTED_PAYLOAD = T.StructType([
+    T.StructField("values", T.ArrayType(RAW_PAYLOAD)),
     T.StructField(CORRUPT, T.StringType()),
 ])
 
@@ -67,31 +67,30 @@ def trimmed(payload: Column) -> Column:
     return F.regexp_replace(payload, r"^\s+|\s+$", "")
 
 
-def parse_raw(text: Column) -> Column:
-    return F.from_json(text, RAW_PAYLOAD, JSON_OPTIONS)
-
-
-def parse_loose(text: Column) -> Column:
-    return F.from_json(text, LOOSE_PAYLOAD, JSON_OPTIONS)
-
+def parse_listed(text: Column) -> Column:
+    """The text parsed as the only member of a list: ``values``, and the text again if anything failed.
 
-def one_value(text: Column) -> Column:
-    """Whether the text is a single JSON value; the parser itself ignores what follows the first."""
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", JSON_OPTIONS)
-    return F.coalesce(F.size(listed) == 1, F.lit(False))
+    ``values`` is null if the syntax is broken.  It is there, with the failing
+    field left null, if a known field has the wrong type.
+    """
+    return F.from_json(F.concat(F.lit('{"values":['), text, F.lit("]}")), _LISTED_PAYLOAD, JSON_OPTIONS)
 
 
-_TEXT_FIELDS = sorted({f.name for e in (schemas.PERSON, schemas.AUCTION, schemas.BID) for f in e.fields
-                       if isinstance(f.dataType, T.StringType)})
+def one_value(text: Column, listed: Column) -> Column:
+    """Whether the text is a single JSON value.
 
+    A text that could close the list itself is parsed once more, outside a list.
+    """
+    unlisted = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), f"value string, {CORRUPT} string",
+                           JSON_OPTIONS)
+    return F.coalesce(F.size(listed["values"]) == 1, F.lit(False)) \
+        & (~text.rlike(r"\}\s*\]\s*,") | unlisted[CORRUPT].isNull())
 
-def bad_text(text: Column) -> Column:
-    """True when a text field holds a number, a truth value, an object or a list.
 
-    The parser would turn these into text.  Quotes inside a value are escaped,
-    so a field's name between plain quotes and before a colon is the field.
-    """
-    return text.rlike(rf'"({"|".join(_TEXT_FIELDS)})"\s*:\s*[^"n\s]')
+def bad_texts(raw: Column) -> list[Column]:
+    """For every text field, whether it holds a number, a truth value, an object or a list."""
+    return [F.coalesce(~F.schema_of_variant(raw[name][f.name]).isin("STRING", "VOID"), F.lit(False))
+            for name, entity in _ENTITIES for f in entity.fields if isinstance(f.dataType, T.StringType)]
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -115,6 +114,8 @@ def _entity_fields(raw: Column, entity: T.StructType):
             value = F.coalesce(value, raw[_SECOND_SPELLING[f.name]])
         if isinstance(f.dataType, T.TimestampType):
             value = parse_timestamp(value)
+        elif isinstance(f.dataType, T.StringType):
+            value = value.cast("string")
         cols.append(value.alias(f.name))
     return cols
 
@@ -128,8 +129,7 @@ def typed_entity(raw: Column, entity: T.StructType) -> Column:
 def timestamp_texts(raw: Column) -> list[Column]:
     """Every timestamp text of the raw payload, in both spellings."""
     out = []
-    for name, entity in (("person", schemas.PERSON), ("auction", schemas.AUCTION),
-                         ("bid", schemas.BID)):
+    for name, entity in _ENTITIES:
         for f in entity.fields:
             if isinstance(f.dataType, T.TimestampType):
                 out.append(raw[name][f.name])

@@ -7,9 +7,8 @@ another form), ``unknown_tag`` (well-formed, tag null or not 0, 1 or 2) and
 ``ok``.  ``unknown_tag`` and ``ok`` messages are well-formed and decode; the
 others, null payloads aside, are malformed.
 
-The payload is parsed once against the typed raw schema.  Only payloads that
-fail it are parsed again with every field as text, which separates broken
-syntax from wrongly typed fields without parsing every message twice.
+The payload is parsed once.  Types are checked at each known field's own place,
+so unknown fields may hold anything, whatever their names.
 """
 
 from __future__ import annotations
@@ -22,11 +21,10 @@ from pyspark.sql import functions as F
 from gavel import schemas
 from gavel.functions.jsonfns import (
     CORRUPT,
-    bad_text,
+    bad_texts,
     bad_timestamp,
     one_value,
-    parse_loose,
-    parse_raw,
+    parse_listed,
     timestamp_texts,
     trimmed,
     typed_entity,
@@ -37,18 +35,16 @@ MALFORMED = ("blank", "invalid_json", "bad_field")
 KNOWN_TAGS = (0, 1, 2)
 
 
-def _outcome(raw: Column, text: Column, payload: Column) -> Column:
+def _outcome(listed: Column, text: Column, payload: Column) -> Column:
+    raw = F.get(listed["values"], F.lit(0))
     one_object = text.startswith("{") & text.endswith("}")
-    typed_failed = raw[CORRUPT].isNotNull()
-    syntax_failed = parse_loose(text)[CORRUPT].isNotNull()
-    wrong_time = reduce(lambda a, b: a | b, [bad_timestamp(t) for t in timestamp_texts(raw)])
+    wrong_field = reduce(lambda a, b: a | b, [bad_timestamp(t) for t in timestamp_texts(raw)] + bad_texts(raw))
     tag = raw["event_type"]
     return (
         F.when(payload.isNull(), "null")
         .when(text == "", "blank")
-        .when(~one_object, "invalid_json")
-        .when((typed_failed & syntax_failed) | ~one_value(text), "invalid_json")
-        .when(typed_failed | wrong_time | bad_text(text), "bad_field")
+        .when(~one_object | ~one_value(text, listed), "invalid_json")
+        .when(listed[CORRUPT].isNotNull() | wrong_field, "bad_field")
         .when(tag.isNull() | ~tag.isin(*KNOWN_TAGS), "unknown_tag")
         .otherwise("ok")
     )
@@ -70,9 +66,9 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     Works on batch and streaming DataFrames; copies are not removed here.
     """
     staged = _pinned(messages, _text=trimmed(F.col("payload")))
-    staged = _pinned(staged, _raw=parse_raw(F.col("_text")))
-    raw = F.col("_raw")
-    staged = _pinned(staged, outcome=_outcome(raw, F.col("_text"), F.col("payload")))
+    staged = _pinned(staged, _listed=parse_listed(F.col("_text")))
+    raw = F.get(F.col("_listed")["values"], F.lit(0))
+    staged = _pinned(staged, outcome=_outcome(F.col("_listed"), F.col("_text"), F.col("payload")))
     return staged.select(
         *[F.col(c) for c in messages.columns],
         "outcome",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +18,35 @@ from gavel.operators.decode import (
     fail_on_malformed,
     landing_rows,
 )
-from gavel.sources.tables import distinct_records, read_messages
+from gavel.sources.tables import distinct_records, read_archive, read_messages
+
+_log = logging.getLogger(__name__)
+
+
+def write_strictly(messages: DataFrame, out_dir: str) -> None:
+    """Decode all of ``messages`` into ``out_dir``, once per record; a malformed one fails the run.
+
+    A failed run writes no rows.
+    """
+    distinct_records(fail_on_malformed(classify_messages(messages))).write.parquet(out_dir)
 
 
 def event_decode_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed events from the JSON messages; evaluating it fails on any malformed message."""
-    classified = classify_messages(read_messages(spark, tables_dir))
-    return distinct_records(fail_on_malformed(classified))
+    """Typed events of the archived topic, with the current topic decoded in a run of its own.
+
+    The current topic may hold malformed messages: its run then fails, is logged
+    and leaves nothing behind, and the archive is decoded all the same.  A
+    malformed message in the archive fails the job.
+    """
+    out = workspace.run_dir(spark, "event_decode_strict")
+    try:
+        write_strictly(read_messages(spark, tables_dir), f"{out}/current")
+    except SparkRuntimeException as failure:
+        if failure.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        _log.warning("current topic not decoded: %s", failure)
+    write_strictly(read_archive(spark, tables_dir), f"{out}/archive")
+    return spark.read.schema(schemas.TOPIC).parquet(f"{out}/archive").select(*DECODED_COLUMNS)
 
 
 def land_decoded(spark: SparkSession, messages: DataFrame, out_dir: str

@@ -36,6 +36,16 @@ def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "event_messages", schemas.MESSAGES)
 
 
+def read_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw JSON messages of an archived topic (``archive_messages``), copies included."""
+    return read_table(spark, tables_dir, "archive_messages", schemas.MESSAGES)
+
+
+def read_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A topic that arrived out of order (``replay_events``), copies included."""
+    return read_table(spark, tables_dir, "replay_events", schemas.TOPIC)
+
+
 def read_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed result table (``suggestion_store``)."""
     return read_table(spark, tables_dir, "suggestion_store", schemas.STORE)

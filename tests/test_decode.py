@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import re
 from collections import Counter
@@ -10,9 +11,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from gavel import schemas
+from gavel import schemas, workspace
 from gavel.operators.decode import classify_messages
 from gavel.plans import messages
+from gavel.sources.tables import read_messages
 from tests.helpers import assert_same_rows, duckdb_rows
 
 _TS = re.compile(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?|T\d{2}:\d{2}:\d{2}(\.\d+)?Z?)$")
@@ -140,19 +142,29 @@ def test_edge_cases(spark):
 
 
 def test_strict_decode_fails_and_quarantine_keeps_every_message(spark, odd_dir):
-    with pytest.raises(Exception, match="malformed message"):
-        messages.event_decode_strict(spark, odd_dir).collect()
-    from gavel import workspace
-
     out = workspace.run_dir(spark, "decode-test")
-    decoded, quarantine = messages.land_decoded(spark, __import__(
-        "gavel.sources.tables", fromlist=["read_messages"]).read_messages(spark, odd_dir), out)
+    with pytest.raises(Exception, match="malformed message"):
+        messages.write_strictly(read_messages(spark, odd_dir), f"{out}/strict")
+    assert not glob.glob(f"{out}/strict/**/*.parquet", recursive=True)
+    decoded, quarantine = messages.land_decoded(spark, read_messages(spark, odd_dir), f"{out}/kept")
     _, rows = duckdb_rows(odd_dir, """SELECT count(DISTINCT record_id) FROM event_messages
                                       WHERE payload IS NOT NULL""")
     assert decoded.count() + quarantine.count() == rows[0][0]
     assert quarantine.where(F.col("reason").isNull()).count() == 0
 
 
+def test_archive_is_decoded_though_the_current_topic_fails(spark, odd_dir):
+    _, rows = duckdb_rows(odd_dir, f"""SELECT DISTINCT record_id, payload
+                                       FROM read_parquet('{odd_dir}/archive_messages.parquet')
+                                       WHERE payload IS NOT NULL""")
+    got = {r["record_id"]: r for r in messages.event_decode_strict(spark, odd_dir).collect()}
+    assert set(got) == {rid for rid, _ in rows}
+    for rid, payload in rows:
+        assert brute_outcome(payload) in ("ok", "unknown_tag")
+        person = json.loads(payload.strip()).get("person")
+        assert (got[rid]["person"] and got[rid]["person"]["name"]) == (person and person.get("name"))
+
+
 def test_strict_decode_passes_on_clean_messages(spark):
     rows = [(1, 0, dt.datetime(2024, 1, 1), "1",
              '{"event_type": 0, "person": {"id": 1, "state": "or"}}'),
@@ -181,6 +193,13 @@ def test_one_object_with_fields_of_the_right_type(spark):
         '{"event_type": 0, "person": {"name": 5}}': "bad_field",
         '{"event_type": 0, "person": {"name": null, "extra": "\\"name\\": 5"}}': "ok",
         '{"event_type": 2, "x": {"y": [1]}}': "ok",
+        '{"event_type": 2, "bid": {"auction": 1, "price": 2}, "meta": {"name": 5}}': "ok",
+        '{"event_type": 2, "bid": {"auction": 1}, "name": 7}': "ok",
+        '{"event_type": 2, "bid": {"auction": 1, "name": 7}}': "ok",
+        '{"event_type": 2, "bid": {"extra": 5}}': "bad_field",
+        '{"event_type": 2, "bid": {"extra": {"a": "b"}}}': "bad_field",
+        '{"event_type": 2, "x": [{"y": 1}], "z": 1}': "ok",
+        '{"event_type": 2}], "x": [{"y": 1}': "invalid_json",
     }
     rows = spark.createDataFrame([(i, 0, None, None, p) for i, p in enumerate(cases)], schemas.MESSAGES)
     got = {r["payload"]: r["outcome"] for r in classify_messages(rows).collect()}
