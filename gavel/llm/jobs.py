@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gavel.llm import (
     decontaminate,
+    fingerprints,
     language,
     mixing,
     nearest,
@@ -59,6 +60,11 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar.join_similar(read_table(spark, tables_dir, "documents"))
 
 
+def fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group of near copies that it connects to."""
+    return fingerprints.group_near_copies(read_table(spark, tables_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document, how many repeat a smaller document, and a digest of the rest."""
     return repeats.remove_repeats(read_table(spark, tables_dir, "documents")).select(

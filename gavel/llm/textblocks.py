@@ -54,6 +54,28 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         yield a, b, [t or "" for t in column.slice(a, b - a).to_pylist()]
 
 
+def lowering_table(spaces: bytes, letters: bytes | None = None) -> bytes:
+    """For ``bytes.translate``: A-Z in lower case and every byte of ``spaces`` as a space.
+
+    With ``letters``, every ASCII byte outside them is a space as well.
+    """
+    table = bytearray(range(256)).lower()
+    for b in range(128):
+        if b in spaces or (letters is not None and b not in letters):
+            table[b] = 0x20
+    return bytes(table)
+
+
+def cut_at_spaces(text: bytes, limit: int = BLOCK_BYTES) -> Iterator[bytes]:
+    """Consecutive parts of about ``limit`` bytes; a word is never cut, however long it is."""
+    at = 0
+    while at < len(text):
+        to = text.find(b" ", at + limit)
+        to = to if to >= 0 else len(text)
+        yield text[at:to]
+        at = to
+
+
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All code points in a row, and where each text starts and the last one ends."""
     offsets = np.zeros(len(texts) + 1, np.int64)
