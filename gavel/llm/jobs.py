@@ -14,6 +14,7 @@ from gavel.llm import (
     mixing,
     nearest,
     personal,
+    ranking,
     repeats,
     secrets,
     similar,
@@ -65,6 +66,12 @@ def fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fingerprints.group_near_copies(read_table(spark, tables_dir, "documents"))
 
 
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranking.rank_documents(read_table(spark, tables_dir, "documents"),
+                                  read_table(spark, tables_dir, "benchmark"))
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document, how many repeat a smaller document, and a digest of the rest."""
     return repeats.remove_repeats(read_table(spark, tables_dir, "documents")).select(
