@@ -14,6 +14,7 @@ from gavel.llm import (
     mixing,
     nearest,
     personal,
+    phrases,
     ranking,
     repeats,
     secrets,
@@ -72,6 +73,11 @@ def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   read_table(spark, tables_dir, "benchmark"))
 
 
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of every language."""
+    return phrases.mine_phrases(read_table(spark, tables_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document, how many repeat a smaller document, and a digest of the rest."""
     return repeats.remove_repeats(read_table(spark, tables_dir, "documents")).select(

@@ -132,7 +132,7 @@ class _Segment:
         pairs = np.repeat(starts - firsts, sizes) + np.arange(sizes.sum())
         return np.add.reduceat(self.repeats[self.terms[pairs]] * self.gains[pairs], firsts)
 
-    def rank(self, item: dict[int, int], best: int, scores: np.ndarray, ids: np.ndarray
+    def rank(self, item: dict[int, int], best: int, step: int, scores: np.ndarray, ids: np.ndarray
              ) -> tuple[np.ndarray, np.ndarray]:
         """An item's best ``scores`` and documents so far, with those of this segment."""
         terms = list(item)
@@ -141,10 +141,10 @@ class _Segment:
         least = scores[-1] if len(scores) == best else 1
         rows = np.flatnonzero(bounds >= least)
         rows = rows[np.argsort(-bounds[rows], kind="stable")]
-        for at in range(0, len(rows), _SCORED):
+        for at in range(0, len(rows), step):
             if len(scores) == best and bounds[rows[at]] < scores[-1]:
                 break
-            some = rows[at:at + _SCORED]
+            some = rows[at:at + step]
             scores, ids = np.append(scores, self.scores(some)), np.append(ids, self.ids[some])
             order = np.lexsort((ids, -scores))[:best]
             order = order[scores[order] > 0]
@@ -153,12 +153,12 @@ class _Segment:
         return scores, ids
 
 
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _segments(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
     held, pairs = [], 0
     for batch in batches:
         held.append(batch)
         pairs += len(pc.list_flatten(batch.column("terms")))
-        if pairs >= SEGMENT_POSTINGS:
+        if pairs >= most:
             yield pa.Table.from_batches(held)
             held, pairs = [], 0
     if held:
@@ -167,12 +167,13 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _ranker(items: list[Item], ids: pa.Array, weights: np.ndarray, documents: int, total: int, best: int) -> Callable:
     """Every item's best documents among those of one task."""
+    most, step = SEGMENT_POSTINGS, _SCORED
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(items)
-        for table in _segments(batches):
+        for table in _segments(batches, most):
             segment = _Segment(table, weights, documents, total)
-            lists = [segment.rank(item, best, *found) for (_, item), found in zip(items, lists)]
+            lists = [segment.rank(item, best, step, *found) for (_, item), found in zip(items, lists)]
         for (place, _), (scores, docs) in zip(items, lists):
             if len(docs):
                 places = np.full(len(docs), place)
