@@ -192,10 +192,11 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     checkpoint_root(spark)
     folder = run_dir(spark, "fingerprints")
     docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_fingerprints, "doc_id long, fingerprint long") \
-        .write.parquet(folder)
-    prints = spark.read.parquet(folder)
+        .write.parquet(f"{folder}/prints")
+    prints = spark.read.parquet(f"{folder}/prints")
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).where(F.col("doc_id").isNotNull())
-    reached = connected_components(_links(first), "a", "b").withColumnRenamed("node", "doc_id")
+    _links(first).write.parquet(f"{folder}/links")
+    reached = connected_components(spark.read.parquet(f"{folder}/links"), "a", "b").withColumnRenamed("node", "doc_id")
     components = first.join(reached, "doc_id", "left") \
         .select("fingerprint", F.coalesce("component", "doc_id").alias("component_id"))
     return join_split(prints, components, "fingerprint", "left").select(
