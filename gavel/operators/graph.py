@@ -65,7 +65,7 @@ class _Rounds:
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         checkpoint_every: int = 4) -> DataFrame:
+                         checkpoint_every: int = 1) -> DataFrame:
     """(node, component): component is the smallest node id reachable from node.
 
     Each round a node takes the smallest label among itself and its neighbours,
