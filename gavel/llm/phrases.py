@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -27,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavel.llm.textblocks import cut_at_spaces, lowering_table
+from gavel.llm.textblocks import BASE, cut_at_spaces, lowering_table, mixed
 from gavel.workspace import run_dir
 
 LEAST = 100          # occurrences of a phrase that counts
@@ -38,30 +39,45 @@ FIRST_SHARE = 10_000  # at first, words are opened that are rarer than one in th
 _BITS = 1 << 26
 _HELD_TOKENS = 1 << 22   # words that a task counts at once
 _HELD_BYTES = 1 << 26    # and the text that they come from
-_BREAK = b"\n"
+_BREAK = b"A"            # ends a piece of text; no A is left once texts are in lower case
 _ENDS = b".,;:!?\n\v\f\r"
 _TABLE = lowering_table(b"\t").translate(bytes.maketrans(_ENDS, _BREAK * len(_ENDS)))
 _COUNTS = "lang string, phrase string, size int, occurrences long"
 
 
-def _seed(lang: str) -> int:
-    """Seed with which ``xxh64`` of a phrase equals Spark's ``xxhash64`` of language and phrase."""
-    return xxhash.xxh64_intdigest(lang.encode(), 42)
+def _word_hashes(words: list[bytes], lang: str) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(xxhash.xxh64_intdigest(lang.encode()))),
+                       np.uint64, len(words))
+
+
+def _longer(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hashes of phrases that have a word more."""
+    return mixed(phrase * np.uint64(BASE) + word)
 
 
 def _bitmap(phrases: DataFrame) -> np.ndarray:
     """A bit for each (lang, phrase), by hash; at most ``_BITS`` / 64 numbers reach the driver."""
-    place = F.xxhash64("lang", "phrase").bitwiseAND(_BITS - 1)
-    filled = phrases.select(F.shiftright(place, 6).alias("word"), place.bitwiseAND(63).cast("int").alias("bit")) \
+    size = np.uint64(_BITS)
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.zeros(batch.num_rows, np.uint64)
+            for row, (lang, phrase) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("lang", "phrase")))):
+                hashes = _word_hashes(phrase.encode().split(b" "), lang)
+                found[row] = reduce(_longer, hashes[1:, None], hashes[:1])[0] % size
+            yield pa.record_batch({"place": found.astype(np.int64)})
+
+    place = F.col("place")
+    filled = phrases.select("lang", "phrase").mapInArrow(places, "place long") \
+        .select(F.shiftright(place, 6).alias("word"), place.bitwiseAND(63).cast("int").alias("bit")) \
         .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
     bitmap = np.zeros(_BITS // 64, np.int64)
     bitmap[filled.column("word").to_numpy()] = filled.column("bits").to_numpy()
     return bitmap.view(np.uint64)
 
 
-def _within(bitmap: np.ndarray, phrases: list[bytes], seed: int) -> np.ndarray:
-    places = np.fromiter(map(xxhash.xxh64_intdigest, phrases, repeat(seed)), np.uint64, len(phrases))
-    places %= np.uint64(64 * len(bitmap))
+def _within(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    places = hashes % np.uint64(64 * len(bitmap))
     return bitmap[places >> np.uint64(6)] >> (places & np.uint64(63)) & np.uint64(1) == 1
 
 
@@ -76,59 +92,69 @@ class _Words:
         self.tokens = self.bytes = 0
 
     def add(self, lang: str, text: bytes) -> None:
-        for part in cut_at_spaces(text.translate(_TABLE).replace(_BREAK, b" \n ")):
-            words = list(filter(None, part.split(b" ")))
+        for part in cut_at_spaces(text.translate(_TABLE).replace(_BREAK, b" A ")):
+            words = part.split()
             self.texts[lang].append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
             self.tokens += len(words)
         self.texts[lang].append(np.zeros(1, np.int64))
         self.bytes += len(text)
 
 
-def _grow(words: np.ndarray, names: list[bytes], size: int, seed: int, frequent: np.ndarray, opened: np.ndarray
-          ) -> tuple[list[bytes], np.ndarray]:
-    """Phrases of ``size`` words with an open end whose parts are frequent, and how often they occur."""
+def _grow(words: np.ndarray, names: list[bytes], sizes: list[int], lang: str, frequent: np.ndarray, opened: np.ndarray
+          ) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
+    """Per size the phrases with an open end whose parts may be frequent, and how often they occur.
+
+    Shorter phrases than ``sizes`` are known: those in the bitmap are frequent.
+    """
     known = np.unique(words[words > 0])
-    spelled = [names[i] for i in known]
-    common, free = np.zeros(len(names), bool), np.zeros(len(names), bool)
-    common[known] = _within(frequent, spelled, seed)
-    free[known] = common[known] & _within(opened, spelled, seed)
+    hashes, common, free = np.zeros(len(names), np.uint64), np.zeros(len(names), bool), np.zeros(len(names), bool)
+    hashes[known] = _word_hashes([names[i] for i in known], lang)
+    common[known] = _within(frequent, hashes[known])
+    free[known] = common[known] & _within(opened, hashes[known])
     common, free = common[words], free[words]
-    parts = np.where(common, words, -1)   # per place the number of the phrase that begins there, if it is frequent
-    for length in range(2, size + 1):
-        last = slice(length - 1, None)
-        count = max(len(words) - length + 1, 0)
-        head, tail = parts[:count], parts[1:count + 1]
-        open_first, open_last = free[:count], free[last]
-        at = np.flatnonzero((open_first | open_last) & common[:count] & common[last]
-                            & (~open_first | (head >= 0)) & (~open_last | (tail >= 0)))
-        # One of the parts is known to be numbered, and which one depends on the phrase alone.
-        keys = np.where(open_first[at], head[at] << 32 | words[last][at] << 1, words[at] << 32 | tail[at] << 1 | 1)
-        _, first, number, times = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-        phrases = [b" ".join([names[w] for w in words[i:i + length]]) for i in at[first]]
-        if length == size:
-            return phrases, times
-        parts = np.full(len(words), -1)
-        kept = _within(frequent, phrases, seed)[number]
-        parts[at[kept]] = number[kept]
-
-
-def _phrase_counter(size: int, frequent: np.ndarray | None = None, opened: np.ndarray | None = None) -> Callable:
-    """Occurrences of phrases of ``size`` words, added up over as much text as a task may hold."""
+    grown, at = common, np.flatnonzero(common)   # whether a phrase that may be frequent begins at a place, and where
+    phrase = hashes[words[at]]
+    for size in range(2, max(sizes) + 1):
+        inside = at + size <= len(words)
+        at, phrase = at[inside], phrase[inside]
+        last = at + size - 1
+        may = (free[at] | free[last]) & common[last] & (~free[at] | grown[at]) & (~free[last] | grown[at + 1])
+        grown = np.zeros(len(words), bool)
+        if size in sizes:
+            grown[at[may]] = True
+            yield size, *_count_phrases(words, names, at[may], size)
+        else:
+            phrase = _longer(phrase, hashes[words[last]])
+            grown[at[may]] = _within(frequent, phrase[may])
+
+
+def _count_phrases(words: np.ndarray, names: list[bytes], at: np.ndarray, size: int) -> tuple[list[bytes], np.ndarray]:
+    """The different phrases of ``size`` words that begin at any of ``at``, and how often they occur there."""
+    number = words[at]
+    for place in range(1, size):
+        _, first, number, times = np.unique(number << 32 | words[at + place], return_index=True, return_inverse=True,
+                                            return_counts=True)
+    return [b" ".join([names[w] for w in words[i:i + size]]) for i in at[first]], times
+
+
+def _phrase_counter(sizes: list[int], frequent: np.ndarray | None = None, opened: np.ndarray | None = None) -> Callable:
+    """Occurrences of phrases of ``sizes`` words, added up over as much text as a task may hold."""
     most_tokens, most_bytes = _HELD_TOKENS, _HELD_BYTES
 
     def counted(held: _Words) -> Iterator[pa.RecordBatch]:
         names = list(held.numbers)
         for lang, texts in held.texts.items():
             words = np.concatenate(texts)
-            if size == 1:
+            if sizes == [1]:
                 found, times = np.unique(words[words > 0], return_counts=True)
-                phrases = [names[w] for w in found]
+                grown = [(1, [names[w] for w in found], times)]
             else:
-                phrases, times = _grow(words, names, size, _seed(lang), frequent, opened)
-            yield pa.record_batch({
-                "lang": pa.array([lang] * len(phrases), pa.string()),
-                "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
-                "size": np.full(len(phrases), size, np.int32), "occurrences": times.astype(np.int64)})
+                grown = _grow(words, names, sizes, lang, frequent, opened)
+            for size, phrases, times in grown:
+                yield pa.record_batch({
+                    "lang": pa.array([lang] * len(phrases), pa.string()),
+                    "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
+                    "size": np.full(len(phrases), size, np.int32), "occurrences": times.astype(np.int64)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = _Words()
@@ -193,27 +219,27 @@ def mine_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, be
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce("text", F.lit("")).alias("text"))
 
-    def write_counts(rows: DataFrame, path: str, **bitmaps) -> DataFrame:
-        size = bitmaps.pop("size", 1)
-        rows.mapInArrow(_phrase_counter(size, **bitmaps), _COUNTS).groupBy("lang", "phrase", "size") \
+    def write_counts(rows: DataFrame, path: str, sizes: list[int], **bitmaps) -> DataFrame:
+        rows.mapInArrow(_phrase_counter(sizes, **bitmaps), _COUNTS).groupBy("lang", "phrase", "size") \
             .agg(F.sum("occurrences").alias("occurrences")) \
             .where((F.col("occurrences") >= least) | (F.col("size") == 1)).write.parquet(path)
         return spark.read.schema(_COUNTS).parquet(path)
 
-    words = write_counts(texts, f"{folder}/words")
+    words = write_counts(texts, f"{folder}/words", [1])
     totals = words.groupBy("lang").agg(F.sum("occurrences").alias("n")).checkpoint()
     words = words.where(F.col("occurrences") >= least)
     n = {r["lang"]: r["n"] for r in totals.collect()}
     limits = {lang: max(count // FIRST_SHARE, least) for lang, count in n.items()}
     result = spark.createDataFrame([], "lang string, rank int, phrase string, a long, l long, r long, n long, score long")
-    turn = 0
+    turn, longer = 0, list(range(2, longest + 1))
     while limits:
         turn += 1
         bounds = spark.createDataFrame(list(limits.items()), "lang string, limit long")
         rows, counts = texts.where(F.col("lang").isin(*limits)), words.where(F.col("lang").isin(*limits))
         opened = _bitmap(counts.join(F.broadcast(bounds), "lang").where(F.col("occurrences") <= F.col("limit")))
-        for size in range(2, longest + 1):
-            counts = counts.unionByName(write_counts(rows, f"{folder}/{turn}-{size}", size=size,
+        # Frequent phrases soon get few, so that all beyond three words are counted in one go.
+        for sizes in filter(None, (longer[:1], longer[1:2], longer[2:])):
+            counts = counts.unionByName(write_counts(rows, f"{folder}/{turn}-{sizes[0]}", sizes,
                                                      frequent=_bitmap(counts), opened=opened))
         _scored(counts, totals, bounds, best).write.parquet(f"{folder}/{turn}")
         found = spark.read.parquet(f"{folder}/{turn}")
