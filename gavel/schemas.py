@@ -74,6 +74,16 @@ SUGGESTION = T.StructType([
 ])
 
 # Output of the price conversion.
+CLOSED_AUCTION = T.StructType([
+    T.StructField("auction", T.LongType()),
+    T.StructField("seller", T.LongType()),
+    T.StructField("closed_at", T.TimestampType()),
+    T.StructField("bids", T.LongType()),
+    T.StructField("bidder", T.LongType()),
+    T.StructField("price", T.DecimalType(23, 3)),
+    T.StructField("bid_time", T.TimestampType()),
+])
+
 CONVERSION = T.StructType([
     T.StructField("auction", T.LongType()),
     T.StructField("bidder", T.LongType()),

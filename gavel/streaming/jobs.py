@@ -36,6 +36,7 @@ from gavel.plans.topic import converted_bids
 from gavel.sinks.keyed_table import KeyedTable
 from gavel.sources.tables import distinct_records, read_store
 from gavel.streaming import runs
+from gavel.streaming.settings import disk_state
 from gavel.streaming.sources import stream_folder, stream_messages, stream_topic, stream_writes
 
 
@@ -70,14 +71,15 @@ def stream_local_item_suggestion(spark: SparkSession, tables_dir: str, folder: s
     """The unbounded seller match as a stream-stream join; output rows are stored as Parquet.
 
     Both sides keep every qualifying row in state (there is no time bound), so
-    a partner arriving hours later still matches.  Only the narrow qualifying
-    rows reach the state store, and each side removes landed copies first.
+    a partner arriving hours later still matches.  The state is kept on disk.  Only
+    the narrow qualifying rows reach it, and each side removes landed copies first.
     """
     out = _folder(spark, "stream_local_item_suggestion", folder)
     topic = stream_topic(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
     writer = local_item_suggestions(topic).writeStream.format("parquet") \
         .option("path", f"{out}/rows").outputMode("append")
-    runs.run_available(writer, f"{out}/checkpoint")
+    with disk_state(spark):
+        runs.run_available(writer, f"{out}/checkpoint")
     return spark.read.schema(schemas.SUGGESTION).parquet(f"{out}/rows")
 
 

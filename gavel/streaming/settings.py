@@ -10,6 +10,9 @@ a query's checkpoint, so choose it before the first run of a query.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+
 from pyspark.sql import SparkSession
 
 _PREFIX = "spark.sql.streaming.stateStore"
@@ -32,3 +35,24 @@ def use_rocksdb_state(spark: SparkSession, **kw) -> None:
     """Store streaming state in RocksDB for queries started after this call."""
     for key, value in rocksdb_settings(**kw).items():
         spark.conf.set(key, value)
+
+
+@contextmanager
+def session_values(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Sets session values for queries started within; they are put back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def disk_state(spark: SparkSession, **kw) -> AbstractContextManager[None]:
+    """Queries started within keep their state in RocksDB, whatever the session sets."""
+    return session_values(spark, rocksdb_settings(**kw))
