@@ -22,15 +22,39 @@ from gavel.operators.events import bid_view
 from gavel.operators.skew import join_split
 
 
-def bid_edges(topic: DataFrame) -> DataFrame:
-    """(bidder, seller, bids): bids by bidder on auctions whose latest record names seller."""
-    bids = bid_view(topic, fields=["auction", "bidder"]).where(
+def seller_bids(topic: DataFrame) -> DataFrame:
+    """(auction, seller, bidder, bids): how often each bidder bid on an auction whose latest record names seller."""
+    bids = bid_view(topic, fields=["auction", "bidder"], keep=["record_id"]).where(
         F.col("bidder").isNotNull() & F.col("auction").isNotNull())
-    per = bids.groupBy("auction", "bidder").agg(F.count(F.lit(1)).alias("n"))
+    per = bids.groupBy("auction", "bidder").agg(F.count(F.lit(1)).alias("bids"))
     sellers = latest_auctions(topic).where(F.col("seller").isNotNull()) \
         .select(F.col("id").alias("auction"), "seller")
-    return per.join(sellers, on="auction").groupBy("bidder", "seller") \
-        .agg(F.sum("n").alias("bids"))
+    return join_split(per, sellers, "auction", counted=bid_view(topic, fields=["auction"], dedup=False)) \
+        .select("auction", "seller", "bidder", "bids")
+
+
+def bid_edges(topic: DataFrame) -> DataFrame:
+    """(bidder, seller, bids): bids by bidder on auctions whose latest record names seller."""
+    return seller_bids(topic).groupBy("bidder", "seller").agg(F.sum("bids").alias("bids"))
+
+
+def triangles(edges: DataFrame) -> DataFrame:
+    """(a, b, c), a < b < c: every three nodes that are all linked; ``edges`` holds each link once, as (a, b).
+
+    Links point from the node with fewer links to the one with more.  However
+    busy a node is, few links then leave it, at most the square root of twice
+    their number, and only pairs of links that leave the same node are tried.
+    """
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
+    rank = F.struct("links", "node")
+    ranked = edges.join(ends.select(F.col("node").alias("a"), rank.alias("rank_a")), "a") \
+        .join(ends.select(F.col("node").alias("b"), rank.alias("rank_b")), "b")
+    directed = ranked.select(F.least("rank_a", "rank_b").alias("low"), F.greatest("rank_a", "rank_b").alias("high")) \
+        .checkpoint()
+    pairs = directed.alias("x").join(directed.alias("y"), "low").where(F.col("x.high") < F.col("y.high")) \
+        .select(F.col("low").alias("first"), F.col("x.high").alias("low"), F.col("y.high").alias("high"))
+    nodes = F.array_sort(F.array("first.node", "low.node", "high.node"))
+    return pairs.join(directed, ["low", "high"], "left_semi").select(*[nodes[i].alias(c) for i, c in enumerate("abc")])
 
 
 class _Rounds:

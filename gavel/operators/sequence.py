@@ -58,6 +58,23 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     )
 
 
+def with_running_sum(df: DataFrame, keys: Sequence[str], time: str, value: str, name: str,
+                     bucket: str = "hour") -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the key's rows up to and including this one's time.
+
+    Rows of the same time share their sum.  Sums run within a bucket and start
+    from the total of the buckets before it.
+    """
+    keys = list(keys)
+    staged = _with_bucket(df, time, bucket)
+    totals = staged.groupBy(*keys, _BUCKET).agg(F.sum(value).alias("_total"))
+    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    start = totals.select(*keys, _BUCKET, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_start"))
+    within = Window.partitionBy(*keys, _BUCKET).orderBy(time)
+    summed = staged.withColumn("_within", F.sum(value).over(within)).join(start, on=[*keys, _BUCKET])
+    return summed.select(*df.columns, (F.col("_start") + F.col("_within")).alias(name))
+
+
 def gap_starts(prev_time: Column, time: Column, gap_seconds: float) -> Column:
     """True when a row opens a new group: no predecessor, or a gap of at least ``gap_seconds``."""
     gap = (F.unix_micros(time) - F.unix_micros(prev_time)) / F.lit(1_000_000.0)

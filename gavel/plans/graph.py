@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel import workspace
-from gavel.operators.graph import bid_edges, connected_components, page_rank
+from gavel.operators.graph import bid_edges, connected_components, page_rank, seller_bids, triangles
 from gavel.operators.skew import join_split
 from gavel.sources.tables import read_topic
 
@@ -41,3 +41,36 @@ def seller_rank(spark: SparkSession, tables_dir: str, rounds: int = 20) -> DataF
     edges = _edges(spark, tables_dir)
     ranks = page_rank(edges, src="bidder", dst="seller", weight="bids", rounds=rounds)
     return ranks.select(F.col("node").alias("person"), "rank")
+
+
+def bidding_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every three persons who all bid on each other's auctions, with those bids and their auctions."""
+    workspace.checkpoint_root(spark)
+    bids = seller_bids(read_topic(spark, tables_dir)).where(F.col("bidder") != F.col("seller")).checkpoint()
+    low, high = F.least("bidder", "seller"), F.greatest("bidder", "seller")
+    mutual = bids.groupBy(low.alias("a"), high.alias("b")) \
+        .agg(F.max(F.col("bidder") < F.col("seller")).alias("up"), F.max(F.col("bidder") > F.col("seller")).alias("down")) \
+        .where("up AND down").select("a", "b")
+    rings = triangles(mutual)
+    # Per ring the six ways in which one of the three may bid on another's auctions.
+    ways = F.explode(F.array(*[F.struct(F.col(x).alias("bidder"), F.col(y).alias("seller"))
+                               for x in "abc" for y in "abc" if x != y])).alias("way")
+    within = rings.select("a", "b", "c", ways).select("a", "b", "c", "way.*").join(bids, ["bidder", "seller"])
+    per_auction = within.groupBy("a", "b", "c", "auction").agg(F.sum("bids").alias("bids"))
+    return per_auction.groupBy(*[F.col(x).alias(f"person_{x}") for x in "abc"]) \
+        .agg(F.sum("bids").alias("bids"), F.count(F.lit(1)).alias("auctions"))
+
+
+BIDDING_RINGS_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM auction_events),
+s AS (SELECT auction.id AS auction, auction.seller AS seller FROM ev WHERE event_type = 1 AND auction.id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY auction.id ORDER BY date_trunc('millisecond', auction.date_time)
+                                 DESC NULLS LAST, log_time DESC, record_id DESC) = 1),
+b AS (SELECT bid.bidder AS bidder, seller, s.auction AS auction FROM ev JOIN s ON bid.auction = s.auction
+      WHERE event_type = 2 AND bid.bidder <> seller),
+m AS (SELECT DISTINCT x.bidder AS p, x.seller AS q FROM b x JOIN b y ON x.bidder = y.seller AND x.seller = y.bidder),
+r AS (SELECT x.p AS a, x.q AS b, y.q AS c FROM m x JOIN m y ON x.q = y.p JOIN m z ON z.p = x.p AND z.q = y.q
+      WHERE x.p < x.q AND y.p < y.q)
+SELECT r.a AS person_a, r.b AS person_b, r.c AS person_c, count(*) AS bids, count(DISTINCT auction) AS auctions
+FROM r JOIN b ON b.bidder IN (r.a, r.b, r.c) AND b.seller IN (r.a, r.b, r.c) GROUP BY ALL
+"""
