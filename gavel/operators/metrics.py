@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavel.functions.timefns import floor_to
+from gavel.functions.timefns import floor_to, seconds_between
 from gavel.operators.sequence import with_previous
 from gavel.schemas import COUNTER_METRICS
 
@@ -36,19 +36,20 @@ def gauge_samples(clean: DataFrame) -> DataFrame:
 
 
 def counter_steps(clean: DataFrame, bucket: str = "hour") -> DataFrame:
-    """Counter samples with the previous value of their series (``prev_value``)."""
+    """Counter samples with the previous value and time of their series (``prev_value``, ``prev_sample_time``)."""
     counters = counter_samples(clean).select(*SERIES, "sample_time", "value")
-    return with_previous(counters, SERIES, ["sample_time"], ["value"], bucket=bucket)
+    return with_previous(counters, SERIES, ["sample_time"], ["value", "sample_time"], bucket=bucket)
 
 
 def counter_increases(clean: DataFrame) -> DataFrame:
-    """One row per counter sample that has a predecessor, with its increase and minute."""
+    """One row per counter sample that has a predecessor, with its increase, minute and the seconds since."""
     steps = counter_steps(clean).where(F.col("prev_value").isNotNull())
     increase = F.when(F.col("value") < F.col("prev_value"), F.col("value")) \
         .otherwise(F.col("value") - F.col("prev_value"))
     return steps.select(*SERIES, "sample_time",
                         floor_to("sample_time", "minute").alias("minute"),
-                        increase.alias("increase"))
+                        increase.alias("increase"),
+                        seconds_between("sample_time", "prev_sample_time").alias("seconds"))
 
 
 def increases_per_minute(clean: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel.operators import metrics as m
+from gavel.operators.changes import level_changes
 from gavel.sources.tables import read_metrics
 
 
@@ -37,6 +38,11 @@ def state_size_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.gauge_levels(_clean(spark, tables_dir))
 
 
+def metric_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each metric series moved to a new level, with its level before and after."""
+    return level_changes(_clean(spark, tables_dir))
+
+
 def write_stall_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes in which a worker's state store stalled writes."""
     return m.stall_minutes(m.increases_per_minute(_clean(spark, tables_dir)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavel import workspace
@@ -67,6 +67,50 @@ FROM t FULL JOIN z USING (minute) FULL JOIN h USING (minute) FULL JOIN s USING (
 """
 
 
+DRIVERS = ["in_per_second", "out_per_second", "state_keys", "state_bytes", "cache_hit_ratio", "stall_seconds"]
+
+
+def delay_correlations(report: DataFrame, most_lag: int = 5) -> DataFrame:
+    """How closely the store delay follows each job metric, up to ``most_lag`` minutes later, closest first.
+
+    ``report`` has the columns of :func:`run_report_per_minute`.  Minutes without
+    a partner are left out, and so are metrics or delays that never change.
+    """
+    causes = report.where(F.col("in_per_second").isNotNull()).select("minute", F.explode(F.create_map(
+        *[c for d in DRIVERS for c in (F.lit(d), F.col(d).cast("double"))])).alias("driver", "value")) \
+        .where(F.col("value").isNotNull())
+    lags = F.explode(F.sequence(F.lit(0), F.lit(most_lag))).alias("lag_minutes")
+    later = F.timestamp_seconds(F.unix_seconds("minute") + 60 * F.col("lag_minutes"))
+    effects = report.where(F.col("avg_latency_seconds").isNotNull()) \
+        .select("minute", F.col("avg_latency_seconds").alias("delay"))
+    pairs = causes.select("*", lags).withColumn("minute", later).join(effects, "minute")
+    correlation = F.try_divide(F.covar_pop("value", "delay"), F.stddev_pop("value") * F.stddev_pop("delay"))
+    found = pairs.groupBy("driver", "lag_minutes").agg(
+        F.count(F.lit(1)).alias("pairs"), correlation.alias("correlation"),
+        (F.min("value") < F.max("value")).alias("varies"), (F.min("delay") < F.max("delay")).alias("delays_vary"))
+    order = Window.orderBy(F.abs("correlation").desc(), "driver", "lag_minutes")   # a few rows per metric
+    return found.where("pairs >= 3 AND varies AND delays_vary").select(
+        "driver", "lag_minutes", "pairs", "correlation", F.row_number().over(order).alias("rank"))
+
+
+def latency_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which metrics of the job go along with slow storing, in the same minute or some minutes ahead."""
+    workspace.checkpoint_root(spark)
+    return delay_correlations(run_report_per_minute(spark, tables_dir).checkpoint())
+
+
+LATENCY_DRIVERS_SQL = f"""
+WITH r AS ({RUN_REPORT_PER_MINUTE_SQL}),
+c AS (UNPIVOT (SELECT minute, {", ".join(f"{d}::DOUBLE AS {d}" for d in DRIVERS)} FROM r WHERE in_per_second IS NOT NULL)
+      ON {", ".join(DRIVERS)} INTO NAME driver VALUE v),
+p AS (SELECT driver, lag::INTEGER AS lag_minutes, v, e.avg_latency_seconds AS delay
+      FROM c, range(6) t(lag), r e WHERE e.minute = c.minute + to_minutes(lag) AND e.avg_latency_seconds IS NOT NULL),
+k AS (SELECT driver, lag_minutes, count(*) AS pairs, corr(v, delay) AS correlation FROM p GROUP BY ALL
+      HAVING count(*) >= 3 AND min(v) < max(v) AND min(delay) < max(delay))
+SELECT *, row_number() OVER (ORDER BY abs(correlation) DESC, driver, lag_minutes) AS rank FROM k
+"""
+
+
 def suggestion_store_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored results against the matches recomputed from the topic, one row per auction id."""
     shown = ["name", "city", "state", "auction_date_time"]

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavel import workspace
 from gavel.functions.money import convert_price
 from gavel.operators.events import auction_view, bid_view, event_times, person_view
 from gavel.operators.matching import MATCH_BOUND, local_item_suggestions
+from gavel.operators.sample import linked_sample
 from gavel.sources.tables import read_topic
 
 # DuckDB: the topic with landed copies removed (copies are identical rows).
@@ -129,3 +131,9 @@ SELECT p.name, p.city, p.state, a.id, a.date_time AS auction_date_time,
 FROM a JOIN p ON a.seller = p.id
  AND a.date_time BETWEEN p.date_time - INTERVAL 4 MINUTE AND p.date_time + INTERVAL 4 MINUTE
 """
+
+
+def linked_topic_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the topic as a test copy: chosen auctions with their sellers, bids and bidders."""
+    workspace.checkpoint_root(spark)
+    return linked_sample(read_topic(spark, tables_dir))
