@@ -185,7 +185,7 @@ def seller_hours(topic: DataFrame) -> DataFrame:
     # Collapse bids to distinct (auction, hour, bidder) before meeting the sellers.
     per = bids.groupBy("auction", floor_to("date_time", "hour").alias("hour"), "bidder") \
         .agg(F.count(F.lit(1)).alias("n"))
-    received = per.join(auctions.select("auction", "seller"), on="auction") \
+    received = join_split(per, auctions.select("auction", "seller"), "auction") \
         .groupBy("seller", "hour").agg(F.sum("n").alias("bids"),
                                        F.count_distinct("bidder").alias("bidders"))
     out = listed.join(received, on=["seller", "hour"], how="full_outer")

@@ -14,8 +14,8 @@ The score is a weighted mean of these in [0, 1], scaled by how much evidence
 the pair has (``auctions / (auctions + 2)``), so a pattern repeated over many
 auctions outranks one seen once; each bidder is reported with the seller that
 gives the highest score.  Every input is an aggregate over
-bids (grouped on the map side first), so busy auctions and bidders do not
-gather in single tasks.
+bids, grouped on the map side first, and the bidders of the busiest auctions are
+dealt to several tasks when they meet the sellers.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from gavel.operators.bids import winners
 from gavel.operators.entities import latest_auctions
 from gavel.operators.events import bid_view
 from gavel.operators.settlement import lead_changes
+from gavel.operators.skew import join_split
 
 WEIGHTS = {"concentration": 0.3, "coverage": 0.2, "loss_share": 0.2, "raise_share": 0.2,
            "reciprocal": 0.1}
@@ -43,9 +44,8 @@ def shill_scores(topic: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("outbid"))
     raised = per_ab.join(lost, on=["auction", "bidder"], how="left")
 
-    pairs = raised.join(sellers, on="auction")
     win = winners(topic).select("auction", F.col("bidder").alias("winner"))
-    pairs = pairs.join(win, on="auction", how="left")
+    pairs = join_split(raised, sellers.join(win, on="auction", how="left"), "auction", counted=bids)
     per_pair = pairs.groupBy("bidder", "seller").agg(
         F.sum("n").alias("bids"),
         F.count(F.lit(1)).alias("auctions"),
