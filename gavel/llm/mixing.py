@@ -27,9 +27,8 @@ TOLERANCE = 1e-4     # largest relative miss of any target
 
 
 def text_tokens(text: str = "text") -> Column:
-    """Roughly the words of a text: its spaces and one; 0 for an empty or null text."""
-    words = F.length(text) - F.length(F.replace(F.col(text), F.lit(" "), F.lit(""))) + 1
-    return F.when(F.length(text) > 0, words).otherwise(0).cast("long")
+    """Roughly the tokens of a text, one for every four bytes, whatever its script; 0 for a null text."""
+    return F.coalesce(F.ceil(F.octet_length(text) / 4), F.lit(0)).cast("long")
 
 
 def even_targets(cells: DataFrame, dimensions: tuple[str, ...], evenness: float = EVENNESS,
