@@ -24,6 +24,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,12 +102,12 @@ class _Words:
 
 
 def _grow(words: np.ndarray, names: list[bytes], sizes: list[int], lang: str, frequent: np.ndarray, opened: np.ndarray
-          ) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
+          ) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
     """Per size the phrases with an open end whose parts may be frequent, and how often they occur.
 
     Shorter phrases than ``sizes`` are known: those in the bitmap are frequent.
     """
-    known = np.unique(words[words > 0])
+    known, spelled = np.unique(words[words > 0]), pa.array(names, pa.large_binary())
     hashes, common, free = np.zeros(len(names), np.uint64), np.zeros(len(names), bool), np.zeros(len(names), bool)
     hashes[known] = _word_hashes([names[i] for i in known], lang)
     common[known] = _within(frequent, hashes[known])
@@ -122,19 +123,24 @@ def _grow(words: np.ndarray, names: list[bytes], sizes: list[int], lang: str, fr
         grown = np.zeros(len(words), bool)
         if size in sizes:
             grown[at[may]] = True
-            yield size, *_count_phrases(words, names, at[may], size)
+            yield size, *_count_phrases(words, spelled, at[may], size)
         else:
             phrase = _longer(phrase, hashes[words[last]])
             grown[at[may]] = _within(frequent, phrase[may])
 
 
-def _count_phrases(words: np.ndarray, names: list[bytes], at: np.ndarray, size: int) -> tuple[list[bytes], np.ndarray]:
+def _count_phrases(words: np.ndarray, names: pa.Array, at: np.ndarray, size: int) -> tuple[pa.Array, np.ndarray]:
     """The different phrases of ``size`` words that begin at any of ``at``, and how often they occur there."""
-    number = words[at]
+    number, columns = words[at], []
     for place in range(1, size):
-        _, first, number, times = np.unique(number << 32 | words[at + place], return_index=True, return_inverse=True,
-                                            return_counts=True)
-    return [b" ".join([names[w] for w in words[i:i + size]]) for i in at[first]], times
+        pairs = number << 32 | words[at + place]
+        if place < size - 1:
+            pairs, number = np.unique(pairs, return_inverse=True)
+        else:
+            pairs, times = np.unique(pairs, return_counts=True)
+        before, last = pairs >> 32, pairs & 0xFFFFFFFF
+        columns = [c[before] for c in columns] + [last] if columns else [before, last]
+    return pc.binary_join_element_wise(*[names.take(pa.array(c)) for c in columns], pa.scalar(b" ", names.type)), times
 
 
 def _phrase_counter(sizes: list[int], frequent: np.ndarray | None = None, opened: np.ndarray | None = None) -> Callable:
@@ -147,13 +153,13 @@ def _phrase_counter(sizes: list[int], frequent: np.ndarray | None = None, opened
             words = np.concatenate(texts)
             if sizes == [1]:
                 found, times = np.unique(words[words > 0], return_counts=True)
-                grown = [(1, [names[w] for w in found], times)]
+                grown = [(1, pa.array([names[w] for w in found], pa.large_binary()), times)]
             else:
                 grown = _grow(words, names, sizes, lang, frequent, opened)
             for size, phrases, times in grown:
                 yield pa.record_batch({
                     "lang": pa.array([lang] * len(phrases), pa.string()),
-                    "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
+                    "phrase": phrases.cast(pa.large_string()).cast(pa.string()),
                     "size": np.full(len(phrases), size, np.int32), "occurrences": times.astype(np.int64)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
