@@ -6,6 +6,10 @@ write and the time it was first stored, in one aggregation.  A batch that was
 already stored is skipped, so replaying it (after a restart, say) leaves the
 table unchanged; one that failed half-way is written again.
 
+The log is never rewritten, so every batch makes reading a little slower: on a
+local disk, 200 batches of 20 rows took a read from 0.2 to 0.5 seconds.  A job with
+a batch a second should start a new table, with the current rows, once a day.
+
 The merge is also available as SQL text, so that named views over the table
 always answer from the rows stored by then.
 """
