@@ -45,8 +45,11 @@ def test_several_batches_and_a_restart(spark, odd_dir, scratch):
     for some in (parts[:4], parts[4:]):
         for name in some:
             shutil.copy(f"{scratch}/parts/{name}", topic)
+            arrived = 1_700_000_000 + parts.index(name)   # files are streamed by age, and copies can share a time
+            os.utime(f"{topic}/{name}", (arrived, arrived))
         got = closing.live_auction_closing(spark, f"{scratch}/tables", folder=f"{scratch}/run", max_files_per_trigger=1)
         assert got.count() > seen   # results come out while the topic is still running
         seen = got.count()
-    assert spark.read.parquet(f"{scratch}/run/rows").select("batch_id").distinct().count() > 4
+    batches = spark.read.parquet(f"{scratch}/run/rows").select("batch_id").distinct().count()
+    assert batches > 4, batches
     assert_same_rows(got, odd_dir, CLOSED_SQL)
