@@ -3,9 +3,10 @@
 Every version of every path is addressed by the SHA-256 of its content.  The
 ledger, a Parquet table, holds the findings for each pair of blob and rule
 version.  A scan reads only the pairs the ledger lacks, one path per blob, adds
-them, and joins findings back to all paths with that content.  A new rule
-version therefore rescans every blob for that rule alone, and an unchanged
-corpus costs no scan at all.
+them, and joins findings back to all paths with that content; the paths of the
+commonest contents are dealt to several tasks.  A new rule version therefore
+rescans every blob for that rule alone, and an unchanged corpus costs no scan
+at all.
 
 Everything here is a built-in DataFrame function.
 """
@@ -17,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gavel.operators.skew import join_split
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -97,5 +100,5 @@ def scan_versions(versions: DataFrame, ledger_folder: str, rules: tuple[Rule, ..
         .where(F.col("spans").isNotNull()).write.mode("append").parquet(ledger_folder)
     found = _ledger(versions, ledger_folder).where(F.col("rule").isin(names) & (F.size("spans") > 0)) \
         .groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
-    return addressed.join(found, "blob", "left") \
+    return join_split(addressed, found, "blob", "left") \
         .select("path", "blob", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))

@@ -23,6 +23,7 @@ from gavel.llm.textblocks import text_blocks
 # How byte-level vocabularies cut a text into words, a leading space included.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_WORDS = 400_000
+REMEMBERED_LETTERS = 48    # longer ones rarely come again, and would fill the memory
 
 
 def _byte_letters() -> dict[int, str]:
@@ -37,16 +38,18 @@ _WIDE_SPACE = regex.compile(r" \s|\s ")
 
 
 class _Remembered(dict):
-    """A function's results by argument, forgotten together once there are too many."""
+    """A function's results by short argument, forgotten together once there are too many."""
 
     def __init__(self, function):
         super().__init__()
         self.function = function
 
     def __missing__(self, key: str) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = self[key] = self.function(key)
+        value = self.function(key)
+        if len(key) <= REMEMBERED_LETTERS:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[key] = value
         return value
 
 
