@@ -122,7 +122,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document."""
     docs = read_table(spark, tables_dir, "documents")
-    found = personal.find_personal(docs, personal.fit_field(personal.labelled_runs(docs)))
+    found = personal.find_personal(docs, personal.fit_field())
     found = found.withColumn("base", F.filter("spans", lambda s: s["base"]))
     return found.select("doc_id", *[_number("base", k).alias(f"n_{k}") for k in personal.KINDS],
                         F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("spans").alias("spans"))

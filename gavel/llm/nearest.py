@@ -7,11 +7,15 @@ that dimension, and adds them up in this order.  What a vector may still gain
 is bounded by the impact reached.  Once only a few vectors can be among the
 best k under that bound, the search of the block stops, and those vectors are
 scored exactly.  The bound is a proof, so the result equals a full scan's.
+
+Each block moves once.  Packed groups of queries stream past it, so a task
+holds one block and one group at a time, however many queries there are.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +27,11 @@ QUERY_VECTORS = 2048
 SEGMENTS = 16        # posting segments of a dimension
 STEP = 0.25          # share of all segments added between two looks at the bound
 FEW = 0.3            # share of a block that is scored exactly rather than narrowed further
+PACKED = "n long, ids binary, type string, values binary"
 
 
 def build_index(vectors: DataFrame, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
-    """(block, n, ids, values, order): one row per block of ``vectors`` (vec_id long, vector array<long>).
+    """(block, n, ids, type, values, order): one row per block of ``vectors`` (vec_id long, vector array<long>).
 
     Rows with a null vector or a null component are left out.  Shorter vectors
     count as filled up with zeros.
@@ -38,13 +43,11 @@ def build_index(vectors: DataFrame, block_vectors: int = BLOCK_VECTORS) -> DataF
         ids, values = _matrix(table)
         # Segments are equally long; the last places repeat to fill them up.
         order = np.argsort(values, axis=0, kind="stable").T.astype(np.int32)
-        return pa.table({"block": [key[0].as_py()], "n": [len(ids)],
-                         "ids": pa.array([ids.tobytes()], pa.binary()),
-                         "values": pa.array([values.tobytes()], pa.binary()),
+        return pa.table({"block": [key[0].as_py()], **_packed(ids, values),
                          "order": pa.array([order.tobytes()], pa.binary())})
 
     return vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), "vec_id", "vector") \
-        .groupBy("block").applyInArrow(build, "block long, n long, ids binary, values binary, order binary")
+        .groupBy("block").applyInArrow(build, f"block long, {PACKED}, order binary")
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -57,6 +60,19 @@ def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return table["vec_id"].to_numpy(), values
 
 
+def _packed(ids: np.ndarray, values: np.ndarray) -> dict:
+    """One row of ``PACKED``; the values take the smallest type that holds them."""
+    low, high = values.min(initial=0), values.max(initial=0)
+    kind = next(t for t in ("int8", "int16", "int32", "int64") if np.iinfo(t).min <= low and high <= np.iinfo(t).max)
+    return {"n": [len(ids)], "ids": pa.array([ids.tobytes()], pa.binary()), "type": [kind],
+            "values": pa.array([values.astype(kind).tobytes()], pa.binary())}
+
+
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    values = np.frombuffer(row["values"], row["type"]).astype(np.int64)
+    return np.frombuffer(row["ids"], np.int64), values.reshape(row["n"], -1)
+
+
 class _Block:
     """An index row ready to be searched."""
 
@@ -123,35 +139,33 @@ def search(index: DataFrame, queries: DataFrame, k: int, query_vectors: int = QU
     blocks = (index.agg(F.max("block")).first()[0] or 0) + 1
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
-        ids, values = _matrix(table)
-        return pa.table({"part": [key[0].as_py()], "n": [len(ids)], "ids": pa.array([ids.tobytes()], pa.binary()),
-                         "values": pa.array([values.tobytes()], pa.binary())})
+        return pa.table(_packed(*_matrix(table)))
 
     packed = queries.select(F.pmod(F.xxhash64("vec_id", F.lit("query")), F.lit(parts)).alias("part"),
                             "vec_id", "vector") \
-        .groupBy("part").applyInArrow(pack, "part long, n long, ids binary, values binary")
-    # Every query part goes to every block: the work is that of a search, not more rows.
+        .groupBy("part").applyInArrow(pack, PACKED)
+    # Every group of queries goes to every block: the work is that of a search, not more rows.
     asked = packed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
-    held = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")))
-
-    def find(left: pa.Table, right: pa.Table) -> pa.Table:
-        out: list[tuple] = []
-        if left.num_rows and right.num_rows:
-            row, ask = left.to_pylist()[0], right.to_pylist()[0]
-            values = np.frombuffer(row["values"], np.int64).reshape(row["n"], -1)
-            block = _Block(np.frombuffer(row["ids"], np.int64), values,
-                           np.frombuffer(row["order"], np.int32).reshape(values.shape[1], -1))
-            wanted = np.frombuffer(ask["values"], np.int64).reshape(ask["n"], -1)
-            width = values.shape[1]
-            wanted = np.pad(wanted, ((0, 0), (0, max(0, width - wanted.shape[1]))))[:, :width]
-            for own, query in zip(np.frombuffer(ask["ids"], np.int64), wanted):
-                ids, scores = block.best(query, own, k)
-                out.append((np.full(len(ids), own), ids, scores))
-        found = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 3
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
-
-    near = held.groupBy("block", "part").cogroup(asked.groupBy("block", "part")) \
-        .applyInArrow(find, "query_id long, vec_id long, score long")
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, block = None, None
+        for batch in batches:
+            for place in range(batch.num_rows):
+                row = batch.slice(place, 1).to_pylist()[0]
+                ids, values = _unpacked(row)
+                if row["order"] is not None:
+                    at, width = row["block"], values.shape[1]
+                    block = _Block(ids, values, np.frombuffer(row["order"], np.int32).reshape(width, -1))
+                elif row["block"] == at:  # a block without vectors has no row
+                    wanted = np.pad(values, ((0, 0), (0, max(0, width - values.shape[1]))))[:, :width]
+                    near = [block.best(query, own, k) for own, query in zip(ids, wanted)]
+                    yield pa.RecordBatch.from_arrays(
+                        [np.repeat(ids, [len(n) for n, _ in near]), *map(np.concatenate, zip(*near))],
+                        ["query_id", "vec_id", "score"])
+
+    near = index.unionByName(asked, allowMissingColumns=True).repartition("block") \
+        .sortWithinPartitions("block", F.col("order").isNull()) \
+        .mapInArrow(find, "query_id long, vec_id long, score long")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k) \
         .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
