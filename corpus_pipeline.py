@@ -36,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces personal data in the texts by its kind."""
-    return personal.mask_personal(docs, personal.fit_field(personal.labelled_runs(docs)))
+    return personal.mask_personal(docs, personal.fit_field())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
