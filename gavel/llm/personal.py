@@ -310,7 +310,7 @@ def fit_field(examples: Iterable[tuple[str, str | None, str | None]] = EXAMPLES)
 
 
 def _added(run: str, places: list[tuple[int, int]], labels: np.ndarray, base: list) -> Iterator[tuple[int, int, int]]:
-    """Spans of equally labelled words that no rule found and that pass their kind's check.
+    """Spans of equally labelled words that are in no rule's span and pass their kind's check.
 
     If all of them together don't pass, they may be card numbers in a row, which their check digits tell apart.
     """
@@ -319,6 +319,7 @@ def _added(run: str, places: list[tuple[int, int]], labels: np.ndarray, base: li
     taken = bytearray(len(run))
     for start, _, end in base:
         taken[start:end] = b"\1" * (end - start)
+    labels = np.where([1 in taken[start:end] for start, end in places], 0, labels)
 
     def passes(first: int, last: int, kind: int) -> tuple[int, int, int] | None:
         start, end = places[first][0], places[last - 1][1]
@@ -326,7 +327,7 @@ def _added(run: str, places: list[tuple[int, int]], labels: np.ndarray, base: li
         start += len(text) - len(text.lstrip(_EDGE))
         end -= len(text) - len(text.rstrip(_EDGE))
         text = run[start:end]
-        right = _ADDED[kind].fullmatch(text) and plausible(KINDS[kind], text) and 1 not in taken[start:end]
+        right = _ADDED[kind].fullmatch(text) and plausible(KINDS[kind], text)
         return (start, kind, end) if right else None
 
     cuts = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(places)]

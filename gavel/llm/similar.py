@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from gavel.llm.textblocks import mixed, row_blocks, utf8_parts, window_hashes, word_hashes, words
 from gavel.operators.graph import connected_components
+from gavel.operators.skew import join_split
 from gavel.workspace import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -240,9 +241,10 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD, recall: float =
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketched = docs.where(F.col("text").isNotNull()).select("text", "doc_id").mapInArrow(
         _sketches, "doc_id long, same long, check long, n long, coordinates array<int>").checkpoint()
-    equal = ["same", "check", "n"]
-    firsts = sketched.groupBy(*equal).agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"))
-    member = sketched.select("doc_id", *equal).join(firsts, equal).select("doc_id", "rep", "copies").checkpoint()
+    copied = sketched.select("doc_id", F.concat_ws("/", "same", "check", "n").alias("content"))
+    firsts = copied.groupBy("content").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"))
+    # One text may make up much of the corpus: its copies are dealt to several tasks.
+    member = join_split(copied, firsts, "content").select("doc_id", "rep", "copies").checkpoint()
     sets = member.where(F.col("doc_id") == F.col("rep")).select("doc_id", "copies")
     leaves = _leaves(sets.join(sketched, "doc_id"), runs_for(recall, threshold, depth), depth, threshold,
                      node_size, block_size)
@@ -264,7 +266,7 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD, recall: float =
     classes = connected_components(linked.where(F.col("rep") != F.col("root")), "rep", "root") \
         .select(F.col("node").alias("rep"), F.col("component").alias("class_id"))
     found = linked.groupBy("rep").agg(F.sum("links").alias("links")).join(classes, "rep", "left")
-    known = member.join(found, "rep", "left").select(
+    known = join_split(member, found, "rep", "left").select(
         "doc_id", F.coalesce("class_id", "rep").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
     return docs.select("doc_id").join(known, "doc_id", "left").select(
