@@ -1,136 +1,134 @@
 """Announcing auctions as they close, from the bids that had arrived by then.
 
-An auction closes a minute after its expiry, by the topic's log times.  Until
-then each auction has a state on disk: its own record, the number of bids that
-count and the best of them, or the bids as they came if the auction itself is not
-known yet.  A timer gives out the result and drops all but the fact that the
-auction is closed, so that records sent again do not reopen it.
-
-Bids are dealt to several states per auction, as one auction may draw a large part
-of them.  All states of an auction close in the same batch, where their results
-are put together.
+An auction closes a minute after its expiry, by the topic's log times.  Each batch
+of the topic is added up on what was known before: the open auctions with the
+number of their bids that count and the best of them, and the bids on auctions that
+are not known yet.  Auctions that have closed by the latest log time are given out
+and forgotten, bids included; only their ids are looked up again, so that records
+sent once more do not reopen them.
+
+What is known lies next to the results, in one folder per batch.  A batch reads the
+folder of the one before it, so a run that was stopped goes on with all of it.
+Records of the latest log time wait for the next batch: those that share a time are
+taken in together, wherever the topic is split.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gavel import schemas, workspace
 from gavel.functions.money import convert_price
 from gavel.functions.timefns import truncate_ms
 from gavel.operators.events import AUCTION_TAG, BID_TAG
+from gavel.operators.skew import join_split
 from gavel.streaming import runs
-from gavel.streaming.settings import disk_state
 from gavel.streaming.sources import stream_topic
 
-GRACE_MS = 60_000   # from expiry to closing, for bids that arrive late
-PARTS = 4           # states that share an auction's bids
-
-_ORDER_MS = 1_000   # records in log order may still share a time with those of the batch before
-_NONE = (1 << 63) - 1
-_BID = np.dtype([("price", "i8"), ("time", "i8"), ("person", "i8"), ("logged", "i8")])
-
-_STATE = "closed boolean, seller long, expires long, bids long, price long, time long, bidder long, waiting binary"
-_CLOSED = "auction long, seller long, expires long, bids long, price long, time long, bidder long"
-
-
-def _best(bids: np.ndarray, best: tuple[int, int, int] | None) -> tuple[int, int, int]:
-    """(price, time, bidder) of the highest bid; ties go to the earliest, then to the smallest bidder."""
-    top = bids[np.lexsort((bids["person"], bids["time"], -bids["price"]))[0]]
-    found = int(top["price"]), int(top["time"]), int(top["person"])
-    return found if best is None else min(found, best, key=lambda b: (-b[0], b[1], b[2]))
-
-
-def _step(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Takes in the new records of one state, or closes it when its timer has run out."""
-    closed, seller, expires, count, price, time, bidder, waiting = \
-        state.get if state.exists else (False, _NONE, _NONE, 0, 0, 0, 0, b"")
-    if closed:
-        return
-    if not state.hasTimedOut:
-        bids, listed = [np.frombuffer(waiting, _BID)], None
-        for part in parts:
-            is_auction = part["is_auction"].to_numpy()
-            for row in part[is_auction].itertuples():
-                listed = min(filter(None, (listed, (row.logged, row.record_id, row.person, row.time))))
-            new = np.zeros(int((~is_auction).sum()), _BID)
-            for name in _BID.names:
-                new[name] = part.loc[~is_auction, name]
-            bids.append(new)
-        fresh = np.concatenate(bids)
-        if expires == _NONE and listed:
-            seller, expires = int(listed[2]), int(listed[3])
-        if expires == _NONE:
-            state.update((False, seller, expires, 0, 0, 0, 0, fresh.tobytes()))
-            return
-        fresh = fresh[(fresh["time"] <= expires) & (fresh["logged"] < expires + 1000 * GRACE_MS)]
-        if len(fresh):
-            price, time, bidder = _best(fresh, (price, time, bidder) if count else None)
-            count += len(fresh)
-        closing = expires // 1000 + GRACE_MS
-        past = max(state.getCurrentWatermarkMs() + _ORDER_MS, -(-listed[0] // 1000) if listed else 0)
-        if closing >= past:
-            state.update((False, seller, expires, count, price, time, bidder, b""))
-            state.setTimeoutTimestamp(closing - _ORDER_MS)
-            return
-    state.update((True, _NONE, _NONE, 0, 0, 0, 0, b""))
-    yield pd.DataFrame([(key[0], seller, expires, count, price, time, bidder)],
-                       columns=["auction", "seller", "expires", "bids", "price", "time", "bidder"])
-
-
-def closing_states(topic: DataFrame) -> DataFrame:
-    """What each state of an auction knows when the auction closes, from a topic streamed in log order."""
-    # Whole milliseconds, rounded up: an auction is closed once any record is logged after its closing time.
-    logged = F.timestamp_millis(F.ceil(F.unix_micros("log_time") / 1000))
-    timed = topic.withColumn("arrived", logged).withWatermark("arrived", f"{_ORDER_MS} milliseconds")
+GRACE = 60_000_000   # microseconds from expiry to closing, for bids that arrive late
+
+_NOBODY = (1 << 63) - 1   # ranks bids without a bidder last
+_RECORD = "record_id long, logged long, listed boolean, auction long, person long, time long, price long"
+_OPEN = "auction long, seller long, expires long, bids long, best struct<price: long, sooner: long, lower: long>"
+_STATE = {"latest": _RECORD, "waiting": _RECORD, "open": _OPEN}
+
+
+def closing_records(topic: DataFrame) -> DataFrame:
+    """Auctions and bids of the topic in one narrow form; other records only tell the time."""
     is_auction = F.col("event_type") == AUCTION_TAG
     listed = is_auction & F.col("auction.id").isNotNull() & F.col("auction.expires").isNotNull()
     bid = (F.col("event_type") == BID_TAG) & F.col("bid.auction").isNotNull() & F.col("bid.price").isNotNull() \
         & F.col("bid.date_time").isNotNull()
-    own = F.array(F.pmod(F.xxhash64("record_id"), F.lit(PARTS)).cast("int"))
-    every = F.array(*[F.lit(i) for i in range(PARTS)])
-    # The condition names the time of arrival, which keeps it above the watermark: all records move it.
-    rows = timed.where(F.when(listed | bid, F.col("arrived")).isNotNull()) \
-        .dropDuplicatesWithinWatermark(["record_id"]).select(
-            "arrived", "record_id", is_auction.alias("is_auction"), F.unix_micros("log_time").alias("logged"),
-            F.when(is_auction, F.col("auction.id")).otherwise(F.col("bid.auction")).alias("auction"),
-            F.unix_micros(truncate_ms(F.when(is_auction, F.col("auction.expires")).otherwise(F.col("bid.date_time"))))
-            .alias("time"),
-            F.coalesce(F.when(is_auction, F.col("auction.seller")).otherwise(F.col("bid.bidder")), F.lit(_NONE))
-            .alias("person"),
-            F.coalesce("bid.price", F.lit(0)).alias("price"),
-            F.explode(F.when(is_auction, every).otherwise(own)).alias("part"))
-    return rows.groupBy("auction", "part").applyInPandasWithState(
-        _step, _CLOSED, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def closed_auctions(states: DataFrame) -> DataFrame:
-    """One row per closed auction from what its states gave out in a batch."""
-    best = F.max(F.when(F.col("bids") > 0, F.struct("price", -F.col("time"), -F.col("bidder"), "bidder")))
-    whole = states.groupBy("auction", "seller", "expires").agg(F.sum("bids").alias("bids"), best.alias("best"))
-
-    def known(person):
-        return F.when(person != _NONE, person)
-
-    return whole.select(
-        "auction", known(F.col("seller")).alias("seller"),
-        F.timestamp_micros(F.col("expires") + 1000 * GRACE_MS).alias("closed_at"), "bids",
-        known(F.col("best.bidder")).alias("bidder"), convert_price(F.col("best.price")).alias("price"),
-        F.timestamp_micros(-F.col("best.col2")).alias("bid_time"))
+
+    def either(of_auction: Column, of_bid: Column) -> Column:
+        return F.when(listed, of_auction).when(bid, of_bid)
+
+    return topic.select(
+        "record_id", F.unix_micros("log_time").alias("logged"), F.coalesce(listed, F.lit(False)).alias("listed"),
+        either(F.col("auction.id"), F.col("bid.auction")).alias("auction"),
+        either(F.col("auction.seller"), F.col("bid.bidder")).alias("person"),
+        F.unix_micros(truncate_ms(either(F.col("auction.expires"), F.col("bid.date_time")))).alias("time"),
+        F.when(bid, F.col("bid.price")).alias("price"))
+
+
+def _first_listings(records: DataFrame, known: DataFrame) -> DataFrame:
+    """(auction, seller, expires) of auctions not ``known`` so far, by their first record."""
+    first = F.min(F.struct("logged", "record_id", "person", "time")).alias("first")
+    return records.where("listed").groupBy("auction").agg(first).join(known, "auction", "left_anti") \
+        .select("auction", F.col("first.person").alias("seller"), F.col("first.time").alias("expires"))
+
+
+def _counting_bids(placed: DataFrame) -> DataFrame:
+    """(auction, bids, best) of bids that name their auction's ``expires``."""
+    # The highest price wins, then the earliest bid, then the smallest bidder.
+    best = F.max(F.struct("price", (-F.col("time")).alias("sooner"),
+                          (-F.coalesce("person", F.lit(_NOBODY))).alias("lower"))).alias("best")
+    return placed.where((F.col("time") <= F.col("expires")) & (F.col("logged") < F.col("expires") + GRACE)) \
+        .groupBy("auction").agg(F.count(F.lit(1)).alias("bids"), best)
+
+
+def _results(closed: DataFrame) -> DataFrame:
+    bidder = -F.col("best.lower")
+    return closed.select(
+        "auction", "seller", F.timestamp_micros(F.col("expires") + GRACE).alias("closed_at"), "bids",
+        F.when(bidder != _NOBODY, bidder).alias("bidder"), convert_price(F.col("best.price")).alias("price"),
+        F.timestamp_micros(-F.col("best.sooner")).alias("bid_time"))
+
+
+def close_auctions(batch: DataFrame, number: int, folder: str) -> None:
+    """Takes in batch ``number`` of :func:`closing_records` and writes the auctions that it closes.
+
+    Results go to ``folder``/rows; a batch that is run again gives the same ones.
+    """
+    spark = batch.sparkSession
+
+    def before(name: str) -> DataFrame:
+        if number == 0:
+            return spark.createDataFrame([], _STATE[name])
+        return spark.read.schema(_STATE[name]).parquet(runs.batch_folder(f"{folder}/state/{name}", number - 1))
+
+    records = batch.unionByName(before("latest"))
+    now = records.agg(F.coalesce(F.max("logged"), F.lit(0))).first()[0]
+    runs.write_batch(records.where(F.col("logged") == now), f"{folder}/state/latest", number)
+    fresh = records.where((F.col("logged") < now) & F.col("auction").isNotNull()).distinct()
+
+    earlier = before("open")
+    known = earlier.select("auction", "expires")
+    if number:
+        closed = runs.read_batches(spark, f"{folder}/rows", schemas.CLOSED_AUCTION).where(F.col("batch_id") < number)
+        known = known.unionAll(closed.select("auction", F.unix_micros("closed_at") - GRACE))
+    listings = _first_listings(fresh, known).persist()
+    bids = fresh.where("NOT listed").unionByName(before("waiting"))
+    placed = join_split(bids, known.unionAll(listings.select("auction", "expires")), "auction", "left",
+                        counted=records.where("NOT listed")).persist()
+    runs.write_batch(placed.where("expires IS NULL").drop("expires"), f"{folder}/state/waiting", number)
+
+    parts = earlier.unionByName(listings, allowMissingColumns=True) \
+        .unionByName(_counting_bids(placed), allowMissingColumns=True)
+    auctions = parts.groupBy("auction").agg(
+        F.max("seller").alias("seller"), F.max("expires").alias("expires"),
+        F.coalesce(F.sum("bids"), F.lit(0)).alias("bids"), F.max("best").alias("best")).persist()
+    runs.write_batch(auctions.where(F.col("expires") + GRACE >= now), f"{folder}/state/open", number)
+    runs.write_batch(_results(auctions.where(F.col("expires") + GRACE < now)), f"{folder}/rows", number)
+    for kept in (auctions, placed, listings):
+        kept.unpersist()
 
 
 def live_auction_closing(spark: SparkSession, tables_dir: str, folder: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Winner, or lack of one, of every auction, written in the batch in which it closes."""
     out = folder or workspace.run_dir(spark, "live_auction_closing")
-    states = closing_states(stream_topic(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
-    with disk_state(spark):
-        runs.run_available(states.writeStream.foreachBatch(
-            lambda batch, number: runs.write_batch(closed_auctions(batch), f"{out}/rows", number)), f"{out}/checkpoint")
+    done = []
+
+    def close(batch: DataFrame, number: int) -> None:
+        close_auctions(batch, number, out)
+        done.append(number)
+        if len(done) > 2:   # the batch before this one is needed if this one has to be run again
+            old = done.pop(0)
+            for name in _STATE:
+                runs.remove_batch(spark, f"{out}/state/{name}", old)
+
+    records = closing_records(stream_topic(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
+    runs.run_available(records.writeStream.foreachBatch(close), f"{out}/checkpoint")
     return runs.read_batches(spark, f"{out}/rows", schemas.CLOSED_AUCTION).drop("batch_id")

@@ -46,6 +46,12 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
 
 
+def remove_batch(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Remove the folder of a batch that this run has written."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(batch_folder(root, batch_id))
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """Every batch folder under ``root`` as one table (``batch_id`` included)."""
     from pyspark.sql import types as T

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 import shutil
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
+from gavel import schemas
 from gavel.streaming import closing
 from tests.helpers import assert_same_rows
 
@@ -53,3 +56,42 @@ def test_several_batches_and_a_restart(spark, odd_dir, scratch):
     batches = spark.read.parquet(f"{scratch}/run/rows").select("batch_id").distinct().count()
     assert batches > 4, batches
     assert_same_rows(got, odd_dir, CLOSED_SQL)
+
+
+def _topic(rows):
+    """Topic records from ``rows`` with record_id, log second, and auction or bid fields."""
+    def entity(fields, kind):
+        return F.when(F.col("tag") == kind, F.struct(*[
+            F.expr(fields.get(f.name, "NULL")).cast(f.dataType).alias(f.name) for f in schemas.TOPIC[("auction", "bid")[kind - 1]].dataType]))
+
+    return rows.select("record_id", F.lit(0).alias("topic_partition"), F.timestamp_seconds("log").alias("log_time"),
+                       F.col("tag").alias("event_type"), F.lit(None).cast(schemas.PERSON).alias("person"),
+                       entity({"id": "auction", "seller": "person", "expires": "timestamp_seconds(at)"}, 1).alias("auction"),
+                       entity({"auction": "auction", "bidder": "person", "price": "price", "date_time": "timestamp_seconds(at)"}, 2)
+                       .alias("bid"))
+
+
+def test_records_of_one_time_split_over_batches(spark, scratch):
+    columns = "record_id long, log long, tag int, auction long, person long, at long, price long"
+    batches = [
+        [(9, 100, 1, 7, 50, 300, None), (4, 100, 2, 7, 60, 99, 10)],
+        [(3, 100, 1, 7, 51, 200, None), (4, 100, 2, 7, 60, 99, 10), (5, 110, 2, 7, 61, 250, 90)],   # 3 is the auction's first record
+        [(6, 260, 2, 7, 62, 150, 80), (8, 261, 1, 7, 52, 400, None), (10, 262, 2, 7, 63, 150, 70)],
+    ]
+    for number, rows in enumerate(batches):
+        closing.close_auctions(closing.closing_records(_topic(spark.createDataFrame(rows, columns))), number, scratch)
+    got = spark.read.parquet(f"{scratch}/rows").select("auction", "seller", "bids", "bidder", "batch_id").collect()
+    assert [tuple(r) for r in got] == [(7, 51, 1, 60, 2)]
+
+
+def test_many_auctions_close_quickly(spark, scratch):
+    n = 40_000
+    rows = spark.range(3 * n + 1).selectExpr(
+        "id AS record_id", f"CASE WHEN id = {3 * n} THEN 1000 ELSE id div {n} END AS log",
+        f"CASE WHEN id < {n} THEN 1 ELSE 2 END AS tag", f"id % {n} AS auction", "id AS person",
+        f"CASE WHEN id < {n} THEN 100 ELSE 1 END AS at", "id AS price")
+    _topic(rows).write.parquet(f"{scratch}/auction_events.parquet")
+    start = time.monotonic()
+    got = closing.live_auction_closing(spark, scratch)
+    assert got.where(F.col("bids") == 2).count() == n
+    assert time.monotonic() - start < 60
