@@ -46,19 +46,25 @@ def seller_rank(spark: SparkSession, tables_dir: str, rounds: int = 20) -> DataF
 def bidding_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every three persons who all bid on each other's auctions, with those bids and their auctions."""
     workspace.checkpoint_root(spark)
-    bids = seller_bids(read_topic(spark, tables_dir)).where(F.col("bidder") != F.col("seller")).checkpoint()
+    bids = seller_bids(read_topic(spark, tables_dir)).where(F.col("bidder") != F.col("seller"))
+    # An auction has one seller, so each pair's auctions can be kept together and none is met under two sellers.
+    pairs = bids.groupBy("bidder", "seller").agg(F.sum("bids").alias("bids"), F.collect_list("auction").alias("auctions")) \
+        .checkpoint()
     low, high = F.least("bidder", "seller"), F.greatest("bidder", "seller")
-    mutual = bids.groupBy(low.alias("a"), high.alias("b")) \
-        .agg(F.max(F.col("bidder") < F.col("seller")).alias("up"), F.max(F.col("bidder") > F.col("seller")).alias("down")) \
-        .where("up AND down").select("a", "b")
+    mutual = pairs.groupBy(low.alias("a"), high.alias("b")).agg(F.count(F.lit(1)).alias("ways")) \
+        .where("ways = 2").select("a", "b")
     rings = triangles(mutual)
-    # Per ring the six ways in which one of the three may bid on another's auctions.
-    ways = F.explode(F.array(*[F.struct(F.col(x).alias("bidder"), F.col(y).alias("seller"))
-                               for x in "abc" for y in "abc" if x != y])).alias("way")
-    within = rings.select("a", "b", "c", ways).select("a", "b", "c", "way.*").join(bids, ["bidder", "seller"])
-    per_auction = within.groupBy("a", "b", "c", "auction").agg(F.sum("bids").alias("bids"))
-    return per_auction.groupBy(*[F.col(x).alias(f"person_{x}") for x in "abc"]) \
-        .agg(F.sum("bids").alias("bids"), F.count(F.lit(1)).alias("auctions"))
+    # Each of the three as the seller on whose auctions the two others bid.
+    sellers = F.explode(F.array(*[F.struct(F.col(s).alias("seller"), F.col(x).alias("one"), F.col(y).alias("other"))
+                                  for s, x, y in ("abc", "bac", "cab")])).alias("way")
+    within = rings.select("a", "b", "c", sellers).select("a", "b", "c", "way.*")
+    for who in ("one", "other"):
+        theirs = pairs.select("seller", F.col("bidder").alias(who), F.col("bids").alias(f"bids_{who}"),
+                              F.col("auctions").alias(f"auctions_{who}"))
+        within = within.join(theirs, ["seller", who])
+    return within.groupBy(*[F.col(x).alias(f"person_{x}") for x in "abc"]).agg(
+        F.sum(F.col("bids_one") + F.col("bids_other")).alias("bids"),
+        F.sum(F.size(F.array_union("auctions_one", "auctions_other"))).alias("auctions"))
 
 
 BIDDING_RINGS_SQL = """

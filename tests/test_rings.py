@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 from gavel.operators.graph import triangles
@@ -27,3 +28,8 @@ def test_rings_match_sql(spark, odd_dir, sf_mid):
         rings = graph.bidding_rings(spark, tables)
         assert_same_rows(rings, tables, graph.BIDDING_RINGS_SQL)
     assert rings.count() > 0
+
+
+def test_rings_are_not_spread_over_their_auctions(spark, odd_dir):
+    plan = graph.bidding_rings(spark, odd_dir)._jdf.queryExecution().toString()
+    assert "Aggregate" in plan and not re.search(r"keys=\[[^\]]*\bauction#", plan)
