@@ -18,6 +18,7 @@ from gavel.operators.skew import join_split
 NAME_EDITS = 2
 CARD_EDITS = 1
 CROWD = 100   # names with a common remainder that are all compared with each other
+ENTRIES_PER_PART = 20_000   # people whose remainders one task counts
 
 
 def _remainders(card: Column) -> Column:
@@ -43,9 +44,23 @@ def _pieces(name: Column, moves: int) -> Column:
         places, lambda place: F.transform(around, lambda moved: _piece(name, F.length(name) + longer, place, moved)))))))
 
 
+def _shared_remainders(people: DataFrame) -> DataFrame:
+    """(rest, id, name, card): the remainders that an entry has in common with others, as hashes.
+
+    A card has one remainder per digit and most belong to nobody else, so they are
+    counted without names, in as many parts as the number of ``people`` asks for.
+    """
+    parts = 1 + people.count() // ENTRIES_PER_PART
+    hashes = F.array_distinct(F.transform(_remainders(F.col("card")), lambda rest: F.xxhash64(rest)))
+    keyed = people.select("id", "card").repartition(parts, "id").select("id", F.explode(hashes).alias("rest")) \
+        .repartition(parts, "rest")
+    shared = keyed.groupBy("rest").agg(F.count(F.lit(1)).alias("entries")).where("entries > 1").select("rest")
+    return keyed.join(shared, "rest", "left_semi").join(people, "id")
+
+
 def _links(people: DataFrame) -> DataFrame:
     """(a, b): different (name, card) entries of ``people`` that are within the allowed edits."""
-    keyed = people.select("id", "name", "card", F.explode(_remainders(F.col("card"))).alias("rest")).checkpoint()
+    keyed = _shared_remainders(people).checkpoint()
     crowded = keyed.groupBy("rest").agg(F.count_distinct("name").alias("names")).where(F.col("names") > CROWD) \
         .select("rest", F.lit(True).alias("crowded"))
     keyed = keyed.join(crowded, "rest", "left")
@@ -72,7 +87,7 @@ def linked_ids(persons: DataFrame) -> DataFrame:
     card = F.regexp_replace("creditCard", "[^0-9]", "")
     known = persons.select("id", name.alias("name"), card.alias("card")).where("name <> '' AND card <> ''").checkpoint()
     # Equal entries are linked to the smallest of them, which alone is compared with others.
-    entries = known.groupBy("name", "card").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("times"))
+    entries = known.groupBy("name", "card").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("times")).checkpoint()
     equal = known.join(entries.where(F.col("times") > 1), ["name", "card"]).where(F.col("id") != F.col("first")) \
         .select(F.col("first").alias("a"), F.col("id").alias("b"))
     links = _links(entries.select(F.col("first").alias("id"), "name", "card")).unionAll(equal)

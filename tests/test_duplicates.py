@@ -68,3 +68,10 @@ def test_job_matches_all_pairs(spark, odd_dir):
     persons = latest_persons(decoded_topic(read_archive(spark, odd_dir))).select("id", "name", "creditCard").collect()
     want = plain_people([tuple(p) for p in persons])
     assert want and people_of(people.person_duplicates(spark, odd_dir)) == want
+
+
+def test_only_shared_remainders_carry_names(spark):
+    # Names and card numbers made up for the test.
+    people = [(1, "ann", "123456"), (2, "anna", "12345"), (3, "bob", "987654"), (4, "cy", "555555")]
+    rows = duplicates._shared_remainders(spark.createDataFrame(people, "id long, name string, card string")).collect()
+    assert sorted((r["id"], r["name"]) for r in rows) == [(1, "ann"), (2, "anna")]
