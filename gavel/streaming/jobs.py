@@ -34,11 +34,13 @@ from gavel.operators.store import distinct_writes
 from gavel.operators.windows import sliding_volume
 from gavel.plans.topic import converted_bids
 from gavel.sinks.keyed_table import KeyedTable
-from gavel.sources.tables import distinct_records, read_store
+from gavel.sources.tables import distinct_records, read_store, read_topic
 from gavel.streaming import runs
 from gavel.streaming.settings import disk_state
 from gavel.streaming.sources import stream_folder, stream_messages, stream_topic, stream_writes
 
+_ROWS_PER_FILE = 500_000   # of the topic that throughput_benchmark replays; one task writes a file
+
 
 def _folder(spark: SparkSession, job: str, folder: str | None) -> str:
     return folder or workspace.run_dir(spark, job)
@@ -244,12 +246,13 @@ def throughput_benchmark(spark: SparkSession, tables_dir: str, folder: str | Non
     growth of the state can be seen; events and events_per_second are the whole job's.
     """
     out = _folder(spark, "throughput_benchmark", folder)
-    spark.read.schema(schemas.TOPIC).parquet(f"{tables_dir.rstrip('/')}/auction_events.parquet") \
-        .repartitionByRange(batches, "log_time").write.parquet(f"{out}/topic")
+    landed = read_topic(spark, tables_dir)
+    files = 1 + landed.count() // (batches * _ROWS_PER_FILE)   # of a batch
+    landed.repartitionByRange(batches * files, "log_time").write.parquet(f"{out}/topic")
     events = spark.read.parquet(f"{out}/topic").select("record_id").distinct().count()
     results = []
     for name, build in (("currency_conversion", converted_bids), ("local_item_suggestion", local_item_suggestions)):
-        topic = stream_folder(spark, f"{out}/topic", schemas.TOPIC, max_files_per_trigger=1)
+        topic = stream_folder(spark, f"{out}/topic", schemas.TOPIC, max_files_per_trigger=files)
         query = runs.run_available(build(topic).writeStream.format("noop"), f"{out}/{name}")
         steps = [(p["batchId"], p["batchDuration"] / 1000.0, p["stateOperators"]) for p in query.recentProgress]
         total = sum(seconds for _, seconds, _ in steps)

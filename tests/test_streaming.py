@@ -170,3 +170,11 @@ def test_benchmark_shows_state_growth_per_batch(spark, sf_small, scratch):
     assert len(sizes) == 3 and sizes == sorted(sizes) and sizes[0] < sizes[-1]
     events = read_topic(spark, sf_small).select("record_id").distinct().count()
     assert all(r["events"] == events and r["seconds"] > 0 and r["events_per_second"] > 0 for r in rows)
+
+
+def test_benchmark_topic_is_written_by_many_tasks(spark, sf_small, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "_ROWS_PER_FILE", 100)
+    rows = jobs.throughput_benchmark(spark, sf_small, folder=scratch, batches=2).collect()
+    assert {r["batch"] for r in rows} == {0, 1}
+    sizes = spark.read.parquet(f"{scratch}/topic").groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in sizes) < 300, sizes
