@@ -96,3 +96,16 @@ def test_matches_equal_a_plain_replay(spark, odd_dir, scratch):
     want = plain_replay(topic.collect())
     assert len(want) > 5
     assert matches_of(replay.stream_local_item_suggestion_bounded_replay(spark, scratch)) == want
+
+
+def test_state_is_dealt_by_the_busiest_minute(spark, scratch, monkeypatch):
+    monkeypatch.setattr(replay, "_ROWS_PER_STATE_PARTITION", 10)
+    rows = [_record(i, i % 3 + 0.5, 2, 1.0) for i in range(24)]   # eight records a minute
+    seen = []
+
+    def build(stream):
+        seen.append(spark.conf.get("spark.sql.shuffle.partitions"))
+        return stream.writeStream.format("noop")
+
+    replay.replay_by_minute(spark.createDataFrame(rows, schemas.TOPIC), f"{scratch}/run", build)
+    assert seen == ["1"]
