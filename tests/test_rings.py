@@ -6,6 +6,7 @@ import random
 import re
 from itertools import combinations
 
+from gavel import schemas
 from gavel.operators.graph import triangles
 from gavel.plans import graph
 from tests.helpers import assert_same_rows
@@ -30,6 +31,7 @@ def test_rings_match_sql(spark, odd_dir, sf_mid):
     assert rings.count() > 0
 
 
-def test_rings_are_not_spread_over_their_auctions(spark, odd_dir):
-    plan = graph.bidding_rings(spark, odd_dir)._jdf.queryExecution().toString()
+def test_rings_are_not_spread_over_their_auctions(spark, scratch):
+    spark.createDataFrame([], schemas.TOPIC).write.parquet(f"{scratch}/auction_events.parquet")
+    plan = graph.bidding_rings(spark, scratch)._jdf.queryExecution().toString()
     assert "Aggregate" in plan and not re.search(r"keys=\[[^\]]*\bauction#", plan)
