@@ -8,6 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from gavel import schemas
 from gavel.plans import analytics, messages, store, topic
 from gavel.sources.tables import distinct_records, read_store, read_topic
 from gavel.streaming import jobs
@@ -172,9 +173,12 @@ def test_benchmark_shows_state_growth_per_batch(spark, sf_small, scratch):
     assert all(r["events"] == events and r["seconds"] > 0 and r["events_per_second"] > 0 for r in rows)
 
 
-def test_benchmark_topic_is_written_by_many_tasks(spark, sf_small, scratch, monkeypatch):
+def test_benchmark_topic_is_written_by_many_tasks(spark, scratch, monkeypatch):
     monkeypatch.setattr(jobs, "_ROWS_PER_FILE", 100)
-    rows = jobs.throughput_benchmark(spark, sf_small, folder=scratch, batches=2).collect()
+    rest = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.TOPIC if f.name not in ("record_id", "log_time")]
+    spark.range(1000).select(F.col("id").alias("record_id"), F.timestamp_seconds("id").alias("log_time"), *rest) \
+        .write.parquet(f"{scratch}/auction_events.parquet")
+    rows = jobs.throughput_benchmark(spark, scratch, folder=f"{scratch}/run", batches=2).collect()
     assert {r["batch"] for r in rows} == {0, 1}
-    sizes = spark.read.parquet(f"{scratch}/topic").groupBy(F.input_file_name()).count().collect()
+    sizes = spark.read.parquet(f"{scratch}/run/topic").groupBy(F.input_file_name()).count().collect()
     assert max(r["count"] for r in sizes) < 300, sizes
